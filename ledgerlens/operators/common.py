@@ -41,7 +41,7 @@ def ordering_struct(columns, descending_first=None) -> Column:
     fields = []
     if descending_first is not None:
         c = F.col(descending_first)
-        fields += [c.isNull().alias("_n_first"), (-F.unix_micros(c)).alias("_v_first")]
+        fields += [c.isNull().alias("_n_first"), (-F.unix_micros(c.cast("timestamp"))).alias("_v_first")]
     for i, name in enumerate(columns):
         fields += [F.col(name).isNull().alias(f"_n{i}"), F.col(name).alias(name)]
     return F.struct(*fields)

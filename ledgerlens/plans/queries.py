@@ -10,15 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.parse import parse_date_mixed
+from ..functions.parse import parse_date_mixed, parse_iso_date
 from ..operators import categories as cat_ops
 from ..operators import customers as cust_ops
-from ..operators import model
+from ..operators import faults, model, quality
 from ..operators import reports as rep
 from ..operators import transactions as tx_ops
 from ..operators.common import normalize_text
+from ..operators.merge import merge_resend
 from ..rules import DEFAULT_RULES, Segment
-from ..schemas import RAW_TXN_COLUMNS
+from ..schemas import FACT_SCHEMA, LOAD_ORDER, RAW_TXN_COLUMNS, RAW_TXN_SCHEMA, text_schema
+from ..session import run_folder
+from ..sources.csv import combine, file_row_counts, read_raw, write_csv
+from ..sources.jdbc import read_jdbc, view_query, table_row_counts, write_jdbc
+from ..sources.warehouse import Warehouse, append_warehouse, reload_warehouse, write_clustered
+from . import pages
+from .daily import validated_load
+from .etl import RawInputs, build_tables
 from .tables import RawTables, category_dimension, clean_fact, customer_dimension, view_of
 
 # Filters of the example segment reports.
@@ -297,3 +305,174 @@ def title_case_labels(spark, folder):
 
 def format_measures(spark, folder):
     return rep.format_measures(rep.kpi_overview(_view(spark, folder)))
+
+
+# ---- damage of existing tables ---------------------------------------------------
+
+def inject_nulls(spark, folder):
+    return faults.inject_nulls(_raw(spark, folder).cust_raw,
+                               {"age": 0.01, "monthly_income_usd": 0.015, "city": 0.05})
+
+
+def inject_text_noise(spark, folder):
+    return faults.inject_text_noise(_raw(spark, folder).cust_raw, ["name", "city"])
+
+
+def inject_date_formats(spark, folder):
+    df = _raw(spark, folder).cust_raw.select("customer_id", "customer_since")
+    df = df.withColumn("customer_since", parse_iso_date("customer_since"))
+    return faults.mix_date_formats(df, "customer_since")
+
+
+def inject_amount_errors(spark, folder):
+    df = null_invalid_income(spark, folder).select("customer_id", F.col("monthly_income_usd").alias("value"))
+    return faults.inject_amount_errors(df.withColumnRenamed("value", "monthly_income_usd"),
+                                       "monthly_income_usd").withColumnRenamed("monthly_income_usd", "value")
+
+
+def inject_variants(spark, folder):
+    raw = _raw(spark, folder)
+    return faults.inject_variants(raw.cust_raw, "city", raw.city_alias)
+
+
+def inject_outliers(spark, folder):
+    return faults.inject_outliers(_raw(spark, folder).cust_raw, "age", ["0", "150", "999"], 0.01)
+
+
+def inject_duplicates(spark, folder):
+    return faults.inject_duplicates(_raw(spark, folder).cust_raw, 0.03)
+
+
+def assign_weighted(spark, folder):
+    df = _raw(spark, folder).cust_raw.select("customer_id")
+    return faults.assign_weighted(df, "assigned", [("Savings", 0.4), ("Current", 0.3), ("Mobile Wallet", 0.3)],
+                                  salt="account_type")
+
+
+# ---- audit and validation ----------------------------------------------------------
+
+def dimension_key_check(spark, folder):
+    raw = _raw(spark, folder)
+    return quality.dimension_key_check(raw.cust_raw, raw.category_raw)
+
+
+def etl_audit(spark, folder):
+    raw = _raw(spark, folder)
+    return quality.etl_audit(raw.txn_raw, raw.cust_raw, raw.category_raw)
+
+
+def _loaded(spark, folder, label):
+    wh = Warehouse(spark, run_folder(spark, label))
+    inputs = RawInputs.from_folder(spark, folder)
+    tables, _, _ = build_tables(inputs)
+    return wh, inputs, tables
+
+
+def validate_row_counts(spark, folder):
+    wh, _, tables = _loaded(spark, folder, "validate")
+    reload_warehouse(tables, wh)
+    return quality.check_counts({n: wh.read(n) for n in LOAD_ORDER})
+
+
+def daily_validated_load(spark, folder):
+    wh = Warehouse(spark, run_folder(spark, "daily"))
+    return validated_load(spark, RawInputs.from_folder(spark, folder), wh)
+
+
+# ---- warehouse -------------------------------------------------------------------
+
+def warehouse_reload(spark, folder):
+    wh, _, tables = _loaded(spark, folder, "reload")
+    return reload_warehouse(tables, wh)
+
+
+def warehouse_append(spark, folder):
+    wh, _, tables = _loaded(spark, folder, "append")
+    return append_warehouse(tables, wh)
+
+
+def incremental_fact_merge(spark, folder):
+    raw = _raw(spark, folder)
+    wh = Warehouse(spark, run_folder(spark, "merge"))
+    cat = category_dimension(raw)
+    wh.write("transactions_cleaned", clean_fact(raw))
+    merged = merge_resend(wh.read("transactions_cleaned"), raw.txn_resend, cat)
+    wh.write("transactions_cleaned", merged)
+    return wh.read("transactions_cleaned")
+
+
+def warehouse_layout(spark, folder):
+    path = run_folder(spark, "layout")
+    write_clustered(clean_fact(_raw(spark, folder)), path)
+    return spark.read.parquet(path)
+
+
+# ---- CSV exports -----------------------------------------------------------------
+
+def combine_chunks(spark, folder):
+    raw = _raw(spark, folder)
+    return combine([raw.txn_raw, raw.txn_resend])
+
+
+def sink_csv_single(spark, folder):
+    path = run_folder(spark, "export")
+    write_csv(clean_fact(_raw(spark, folder)), path, single_file=True)
+    return read_raw(spark, path, text_schema(FACT_SCHEMA.fieldNames())).select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA.fields])
+
+
+def sink_csv_chunks(spark, folder, rows_per_file: int = 100_000):
+    path = run_folder(spark, "chunks")
+    write_csv(_raw(spark, folder).txn_raw.select(*RAW_TXN_COLUMNS), path, rows_per_file=rows_per_file)
+    return file_row_counts(spark, path, RAW_TXN_SCHEMA)
+
+
+# ---- relational warehouse ------------------------------------------------------------
+
+def _embedded_db(spark, label):
+    """An in-memory database living inside this job's own JVM."""
+    name = run_folder(spark, label).rsplit("/", 1)[-1].replace("-", "_")
+    url = f"jdbc:derby:memory:{name};create=true"
+    return url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+
+
+def sink_jdbc_append(spark, folder):
+    url, props = _embedded_db(spark, "jdbc")
+    tables, _, _ = build_tables(RawInputs.from_folder(spark, folder))
+    write_jdbc(tables, url, props, mode="append")
+    return table_row_counts(spark, url, props)
+
+
+def scan_jdbc(spark, folder, ranges: int = 4):
+    url, props = _embedded_db(spark, "jdbc")
+    tables, _, _ = build_tables(RawInputs.from_folder(spark, folder))
+    write_jdbc(tables, url, props, mode="overwrite")
+    query = view_query('YEAR(t."date") AS part_year')
+    df = read_jdbc(spark, url, query, props, column="part_year", lower=2023, upper=2026, num_partitions=ranges)
+    return model.with_calendar(df.drop("part_year"))
+
+
+# ---- dashboard pages ---------------------------------------------------------------
+
+def sidebar_page(spark, folder):
+    return pages.sidebar_page(_view(spark, folder))
+
+
+def overview_page(spark, folder):
+    return pages.overview_page(_view(spark, folder))
+
+
+def spending_page(spark, folder):
+    return pages.spending_page(_view(spark, folder))
+
+
+def customers_page(spark, folder):
+    return pages.customers_page(_view(spark, folder))
+
+
+def savings_page(spark, folder):
+    return pages.savings_page(_view(spark, folder))
+
+
+def quality_page(spark, folder):
+    return pages.quality_page(_view(spark, folder))
