@@ -19,7 +19,7 @@ from ..operators import transactions as tx_ops
 from ..operators.common import normalize_text
 from ..operators.merge import merge_resend
 from ..rules import DEFAULT_RULES, Segment
-from ..schemas import FACT_SCHEMA, LOAD_ORDER, RAW_TXN_COLUMNS, RAW_TXN_SCHEMA, text_schema
+from ..schemas import FACT_SCHEMA, LOAD_ORDER, RAW_TXN_COLUMNS, RAW_TXN_SCHEMA
 from ..session import run_folder
 from ..sources.csv import combine, file_row_counts, read_raw, write_csv
 from ..sources.jdbc import read_jdbc, view_query, table_row_counts, write_jdbc
@@ -417,8 +417,9 @@ def combine_chunks(spark, folder):
 def sink_csv_single(spark, folder):
     path = run_folder(spark, "export")
     write_csv(clean_fact(_raw(spark, folder)), path, single_file=True)
-    return read_raw(spark, path, text_schema(FACT_SCHEMA.fieldNames())).select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA.fields])
+    back = read_raw(spark, path, FACT_SCHEMA, keep_empty=True)
+    # Notes are free text where empty and missing mean the same.
+    return back.withColumn("notes", F.when(F.col("notes") != "", F.col("notes")))
 
 
 def sink_csv_chunks(spark, folder, rows_per_file: int = 100_000):

@@ -16,18 +16,27 @@ from pyspark.sql import types as T
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
 
 
-def read_raw(spark: SparkSession, path, schema: T.StructType, multiline: bool = True) -> DataFrame:
-    """Reads headered CSV files as the given text schema.
+# Null marker that never occurs in text, so a quoted empty field stays ''.
+NEVER_NULL = "\u0000"
+
+
+def read_raw(spark: SparkSession, path, schema: T.StructType, multiline: bool = True,
+             keep_empty: bool = False) -> DataFrame:
+    """Reads headered CSV files as the given schema.
 
     The header of every file must name the schema's columns in order, else
     the read fails. With `multiline`, quoted fields may hold line breaks; each
     file is then read by one task, so exports should come in bounded chunks.
+    Empty fields are null; with `keep_empty`, only unquoted empty fields are
+    null and a quoted empty field ("") reads as ''.
     """
-    return (spark.read.schema(schema).options(**CSV_OPTIONS)
-            .option("enforceSchema", "false")
-            .option("multiLine", str(multiline).lower())
-            .option("mode", "FAILFAST")
-            .csv(path))
+    reader = (spark.read.schema(schema).options(**CSV_OPTIONS)
+              .option("enforceSchema", "false")
+              .option("multiLine", str(multiline).lower())
+              .option("mode", "FAILFAST"))
+    if keep_empty:
+        reader = reader.option("nullValue", NEVER_NULL)
+    return reader.csv(path)
 
 
 def combine(frames) -> DataFrame:
