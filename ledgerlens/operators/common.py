@@ -12,14 +12,27 @@ from ..functions.text import styled
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+# Row counts of lookups already checked in this process, keyed by the
+# lookup's plan and the files it reads, so repeated jobs over the same inputs
+# check once. New or rewritten input files give a new key.
+_checked_rows: dict = {}
+
+
+def bounded_rows(df: DataFrame, max_rows: int) -> int:
+    """Number of rows of `df`, counting at most max_rows + 1 of them."""
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    if key not in _checked_rows:
+        _checked_rows[key] = df.limit(max_rows + 1).count()
+    return _checked_rows[key]
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Marks `df` for broadcast only after checking it has at most `max_rows` rows.
 
     The check reads at most max_rows + 1 rows of the lookup, never the other
-    side of the join.
+    side of the join. Above the limit the join is left to a shuffle join.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if bounded_rows(df, max_rows) <= max_rows else df
 
 
 def normalize_text(df: DataFrame, styles: dict) -> DataFrame:
