@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import styled
@@ -44,45 +44,30 @@ def null_safe_same(a: str, b: str) -> Column:
     return F.col(a).eqNullSafe(F.col(b))
 
 
-def ordering_struct(columns, descending_first=None) -> Column:
-    """A struct that sorts rows by `columns` ascending with nulls last.
-
-    Each column contributes (is null, value), so a null sorts after every
-    value. `descending_first` optionally names a timestamp column sorted latest
-    first ahead of the others.
-    """
-    fields = []
-    if descending_first is not None:
-        c = F.col(descending_first)
-        fields += [c.isNull().alias("_n_first"), (-F.unix_micros(c.cast("timestamp"))).alias("_v_first")]
-    for i, name in enumerate(columns):
-        fields += [F.col(name).isNull().alias(f"_n{i}"), F.col(name).alias(name)]
-    return F.struct(*fields)
-
-
-def dedupe(df: DataFrame, keys=("transaction_id",), order_by=None, latest_first=None,
-           copies_column: str | None = None) -> DataFrame:
+def dedupe(df: DataFrame, keys=("transaction_id",), order_by=None, latest_first: str | None = None) -> DataFrame:
     """One row per key; the survivor sorts first by `order_by` (default: every
     other column in table order), ascending, nulls last.
 
-    All null keys form one group. The survivor does not depend on partitioning
-    or row order. It is found with a min aggregate, which Spark first applies
-    within each map partition, so a key holding a large share of the rows is
-    reduced before the shuffle instead of landing whole in one task.
-    `copies_column`, when given, receives the number of input rows per key.
+    All null keys form one group. Rows equal in every ordering column are
+    interchangeable, so the survivor's values do not depend on partitioning
+    or row order. `latest_first` names a timestamp column that orders before
+    the others, latest first.
+
+    Written as `row_number() = 1`, which Spark plans with a partial
+    per-key limit before the shuffle: each map partition sends at most one row
+    per key, so a key holding a large share of the rows never lands whole in
+    one task.
     """
     keys = list(keys)
     others = [c for c in df.columns if c not in keys]
     order = list(order_by) if order_by is not None else list(others)
     order += [c for c in others if c not in order]
-    aggs = [F.min(ordering_struct(order, latest_first)).alias("_survivor")]
-    if copies_column:
-        aggs.append(F.count(F.lit(1)).alias(copies_column))
-    g = df.groupBy(*keys).agg(*aggs)
-    cols = [F.col(k) if k in keys else F.col(f"_survivor.{k}").alias(k) for k in df.columns]
-    if copies_column:
-        cols.append(F.col(copies_column))
-    return g.select(*cols)
+    sort = [F.col(c).asc_nulls_last() for c in order]
+    if latest_first is not None:
+        sort = [F.col(latest_first).desc_nulls_last()] + sort
+    w = Window.partitionBy(*keys).orderBy(*sort)
+    return df.withColumn("_survivor_rank", F.row_number().over(w)).filter(
+        F.col("_survivor_rank") == 1).drop("_survivor_rank")
 
 
 def consistent_keys(df: DataFrame, key: str, value_columns, rows_column: str = "rows"):

@@ -19,17 +19,13 @@ AUDIT_COLUMNS = ("raw_transactions", "customers", "categories", "after_dedupe",
 
 
 def transaction_stage_counts(raw_tx: DataFrame) -> DataFrame:
-    """Stage counts of the transaction cleaning in one pass over the dedupe.
-
-    The dedupe carries the number of raw copies per id, so the raw row count
-    comes from the same shuffle instead of a second scan.
-    """
-    survivors = dedupe_transactions(raw_tx.select(*RAW_TXN_COLUMNS), copies_column="_copies")
+    """Counts after the dedupe: surviving ids, undated survivors and anomalies
+    among the dated ones, in one pass over the dedupe."""
+    survivors = dedupe_transactions(raw_tx.select(*RAW_TXN_COLUMNS))
     dated = parse_date_mixed("date").isNotNull()
     amount = parse_decimal(F.regexp_replace(F.col("amount"), ",", ""))
     anomaly = F.coalesce(amount <= 0, F.lit(True))
     return survivors.agg(
-        F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("raw_transactions"),
         F.count(F.lit(1)).alias("after_dedupe"),
         F.count_if(~dated).alias("bad_dates"),
         F.count_if(dated & anomaly).alias("anomalies"),
@@ -39,11 +35,12 @@ def transaction_stage_counts(raw_tx: DataFrame) -> DataFrame:
 def etl_audit(raw_tx: DataFrame, raw_customers: DataFrame, raw_categories: DataFrame) -> DataFrame:
     """One row of load stage counts. Law: raw = duplicates + bad dates + final."""
     tx = transaction_stage_counts(raw_tx)
+    sizes = [(name, df.agg(F.count(F.lit(1)).alias("value"))) for name, df in
+             (("raw_transactions", raw_tx), ("customers", raw_customers), ("categories", raw_categories))]
     long = reduce(DataFrame.unionByName, [
-        tx.select(F.stack(F.lit(4), *[x for c in ("raw_transactions", "after_dedupe", "bad_dates", "anomalies")
-                                for x in (F.lit(c), F.col(c))]).alias("metric", "value")),
-        raw_customers.agg(F.count(F.lit(1)).alias("value")).select(F.lit("customers").alias("metric"), "value"),
-        raw_categories.agg(F.count(F.lit(1)).alias("value")).select(F.lit("categories").alias("metric"), "value"),
+        tx.select(F.stack(F.lit(3), *[x for c in ("after_dedupe", "bad_dates", "anomalies")
+                                       for x in (F.lit(c), F.col(c))]).alias("metric", "value")),
+        *[df.select(F.lit(name).alias("metric"), "value") for name, df in sizes],
     ])
     wide = long.agg(*[F.max(F.when(F.col("metric") == m, F.col("value"))).alias(m)
                       for m in ("raw_transactions", "customers", "categories", "after_dedupe",

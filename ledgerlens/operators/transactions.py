@@ -20,13 +20,13 @@ from ..schemas import FACT_SCHEMA, RAW_TXN_COLUMNS
 from .common import broadcast_if_small, dedupe, normalize_text
 
 
-def dedupe_transactions(raw: DataFrame, copies_column: str | None = None) -> DataFrame:
+def dedupe_transactions(raw: DataFrame) -> DataFrame:
     """One raw row per transaction_id, before any cleaning.
 
     The survivor is the row that sorts first by the other raw columns in table
     order, ascending, nulls last; all null ids form one group.
     """
-    return dedupe(raw, ["transaction_id"], copies_column=copies_column)
+    return dedupe(raw, ["transaction_id"])
 
 
 def normalize_transaction_text(df: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

@@ -407,6 +407,30 @@ SELECT '$' || {_label1("income / 1000000")} || 'M' AS income_label,
        format('{{:,}}', anomalies) AS anomalies_label
 FROM (SELECT {_KPI} FROM v)""")
 
+# ---- re-export merge ------------------------------------------------------------------
+
+_RESEND_ORDER = "exported_at DESC NULLS LAST, " + ", ".join(f"{c} ASC NULLS LAST" for c in (
+    "customer_id", "date", "amount", "currency", "amount_usd", "category", "sub_category",
+    "transaction_type", "payment_method", "notes", "source_file"))
+
+
+def _resend_chain() -> str:
+    """The cleaning chain over the latest re-sent row per id, with r_ names."""
+    import re
+    chain = FACT_CTES[len(CATEGORY_DIM_CTES):]
+    chain = chain.replace(f"ORDER BY {_RAW_ORDER}) AS rn FROM txn_raw)",
+                          f"ORDER BY {_RESEND_ORDER}) AS rn FROM txn_resend)")
+    for name in ("survivor", "tx_text", "tx_amt", "tx_fill", "fact"):
+        chain = re.sub(rf"\b{name}\b", f"r_{name}", chain)
+    return chain
+
+
+INCREMENTAL_FACT_MERGE_SQL = _with(FACT_CTES.strip() + _resend_chain(), """
+SELECT * FROM fact f WHERE NOT EXISTS (
+  SELECT 1 FROM r_fact r WHERE r.transaction_id IS NOT DISTINCT FROM f.transaction_id)
+UNION ALL SELECT * FROM r_fact""")
+
+
 # ---- audit and checks ------------------------------------------------------------------
 
 ETL_AUDIT_SQL = _with(FACT_CTES.strip(), f"""
@@ -589,6 +613,7 @@ CHECKS = {
     "sink_csv_single": SINK_CSV_SINGLE_SQL,
     "scan_jdbc": ENRICH_CUSTOMERS_SQL,
     "stream_clean_fact": ETL_CLEAN_LOAD_SQL,
+    "incremental_fact_merge": INCREMENTAL_FACT_MERGE_SQL,
     "stream_monthly_by_spending_type": MONTHLY_BY_SPENDING_TYPE_SQL,
     "inject_nulls": INJECT_NULLS_SQL,
     "inject_text_noise": INJECT_TEXT_NOISE_SQL,

@@ -28,7 +28,8 @@ RECOMMENDED_CONF = {
 
 def builder(app_name: str = "ledgerlens", master: str | None = None):
     """A session builder with the recommended settings and the web UI off."""
-    b = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    b = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+         .config("spark.ui.showConsoleProgress", "false"))
     if master:
         b = b.master(master)
     for k, v in RECOMMENDED_CONF.items():

@@ -129,3 +129,12 @@ def test_jdbc_split_read_equals_single_read(spark, small):
     full = q.scan_jdbc(spark, small, ranges=1)
     split = q.scan_jdbc(spark, small, ranges=5)
     assert full.exceptAll(split).count() == 0 and split.exceptAll(full).count() == 0
+
+
+def test_approx_customers_within_five_percent(spark, data_dir):
+    for name in ("sf0.01", "odd"):
+        folder = f"{data_dir}/{name}"
+        exact = {r["income_level"]: r["customers"] for r in q.customers_by_income_level(spark, folder).collect()}
+        est = {r["income_level"]: r["customers_est"] for r in q.approx_customers_by_income_level(spark, folder).collect()}
+        assert set(est) == set(exact)
+        assert all(abs(est[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
