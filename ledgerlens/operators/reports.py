@@ -120,23 +120,23 @@ def kpi_overview(v: DataFrame) -> DataFrame:
 def kpi_by_segment(v: DataFrame, dimensions=("city", "income_level"), all_label: str = "All") -> DataFrame:
     """Headline figures for every combination of filter choices, 'All' included.
 
-    One cube aggregation computes all grouping sets in a single shuffle. A null
-    value counts only under 'All' for its column. One zero-valued row is added
-    so the ('All', 'All') total exists even for an empty view.
+    The view is first summed per (city, income level) pair, with partial
+    sums before the shuffle; the cube over those few pairs then produces
+    every grouping set. A null value counts only under 'All' for its column.
+    One zero-valued row is added so the ('All', 'All') total exists even for
+    an empty view.
     """
     dims = list(dimensions)
-    measures = v.select(
-        *dims,
-        F.when(row_class("income"), F.col("amount_usd")).alias("_income"),
-        F.when(row_class("debit"), F.col("amount_usd")).alias("_expense"),
-        row_class("anomaly").cast("int").alias("_anomaly"),
+    pairs = v.groupBy(*dims).agg(
+        F.sum(F.when(row_class("income"), F.col("amount_usd"))).alias("_income"),
+        F.sum(F.when(row_class("debit"), F.col("amount_usd"))).alias("_expense"),
+        F.count_if(row_class("anomaly")).alias("_anomalies"),
     )
-    zero = measures.sparkSession.createDataFrame(
-        [tuple([None] * len(dims) + [None, None, 0])], measures.schema)
-    cube = measures.unionByName(zero).cube(*dims).agg(
+    zero = pairs.sparkSession.createDataFrame([tuple([None] * len(dims) + [None, None, 0])], pairs.schema)
+    cube = pairs.unionByName(zero).cube(*dims).agg(
         F.coalesce(F.sum("_income"), F.lit(0)).cast(TOTAL).alias("income"),
         F.coalesce(F.sum("_expense"), F.lit(0)).cast(TOTAL).alias("expense"),
-        F.coalesce(F.sum("_anomaly"), F.lit(0)).cast("bigint").alias("anomalies"),
+        F.coalesce(F.sum("_anomalies"), F.lit(0)).cast("bigint").alias("anomalies"),
         *[F.grouping(d).alias(f"_g_{d}") for d in dims],
     )
     for d in dims:

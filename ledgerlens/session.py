@@ -37,6 +37,25 @@ def builder(app_name: str = "ledgerlens", master: str | None = None):
     return b
 
 
+# Target size of one shuffle partition when sizing partitions from the input.
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def scale_conf(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES) -> dict:
+    """Shuffle settings for a job reading about `input_bytes`.
+
+    Starts with enough shuffle partitions that each holds about
+    `target_bytes` of the input, so the dedupe and the joins do not spill;
+    adaptive execution then merges partitions that turn out small.
+    """
+    partitions = max(200, -(-int(input_bytes) // int(target_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(int(target_bytes)),
+    }
+
+
 def apply_recommended(spark: SparkSession) -> None:
     """Applies the runtime-settable recommended settings to an existing session."""
     for k, v in RECOMMENDED_CONF.items():

@@ -214,3 +214,10 @@ def test_labels(spark):
         ("", "$0.0M", "100.0%", "0"),
         (None, "$1.0M", "0.0%", "1,000"),
     ]
+
+
+def test_scale_conf_sizes_partitions():
+    from ledgerlens.session import scale_conf
+    conf = scale_conf(100 * 1024 ** 4)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 819200
+    assert scale_conf(1)["spark.sql.shuffle.partitions"] == "200"
