@@ -26,7 +26,7 @@ from ..sources.jdbc import read_jdbc, view_query, table_row_counts, write_jdbc
 from ..sources.warehouse import Warehouse, append_warehouse, reload_warehouse, write_clustered
 from . import pages
 from .daily import validated_load
-from .etl import RawInputs, build_tables
+from .etl import RawInputs, build_tables, load_dimension, run_etl
 from .tables import RawTables, category_dimension, clean_fact, customer_dimension, view_of
 
 # Filters of the example segment reports.
@@ -69,7 +69,9 @@ def conform_customers(spark, folder):
 
 
 def customer_dim_load(spark, folder):
-    return customer_dimension(_raw(spark, folder))
+    raw = _raw(spark, folder)
+    dim, rejected = cust_ops.customer_dim(raw.cust_raw, raw.city_alias)
+    return load_dimension(Warehouse(spark, run_folder(spark, "customers")), "customers", dim, rejected)
 
 
 # ---- categories --------------------------------------------------------------
@@ -79,7 +81,8 @@ def normalize_categories(spark, folder):
 
 
 def category_dim_load(spark, folder):
-    return category_dimension(_raw(spark, folder))
+    dim, rejected = cat_ops.category_dim(_raw(spark, folder).category_raw)
+    return load_dimension(Warehouse(spark, run_folder(spark, "categories")), "categories", dim, rejected)
 
 
 def build_category_dim(spark, folder):
@@ -144,7 +147,12 @@ def derive_spending_type(spark, folder):
 
 
 def etl_clean_load(spark, folder):
-    return clean_fact(_raw(spark, folder))
+    """Runs the load into a new warehouse folder (with its CSV export) and
+    returns the stored fact."""
+    root = run_folder(spark, "etl")
+    result = run_etl(spark, RawInputs.from_folder(spark, folder), Warehouse(spark, f"{root}/warehouse"),
+                     export_path=f"{root}/export")
+    return result.warehouse.read("transactions_cleaned")
 
 
 def conform_transactions(spark, folder):
