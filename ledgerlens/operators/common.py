@@ -30,9 +30,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     """Marks `df` for broadcast only after checking it has at most `max_rows` rows.
 
     The check reads at most max_rows + 1 rows of the lookup, never the other
-    side of the join. Above the limit the join is left to a shuffle join.
+    side of the join. Above the limit the join is asked to shuffle both sides
+    (sort-merge), whatever the optimizer's size estimate says; adaptive
+    execution then splits skewed partitions.
     """
-    return F.broadcast(df) if bounded_rows(df, max_rows) <= max_rows else df
+    return F.broadcast(df) if bounded_rows(df, max_rows) <= max_rows else df.hint("shuffle_merge")
 
 
 def normalize_text(df: DataFrame, styles: dict) -> DataFrame:
