@@ -419,7 +419,8 @@ def warehouse_layout(spark, folder):
 
 def combine_chunks(spark, folder):
     raw = _raw(spark, folder)
-    return combine([raw.txn_raw, raw.txn_resend])
+    resend = raw.txn_resend.withColumn("exported_at", F.col("exported_at").cast("timestamp"))
+    return combine([raw.txn_raw, resend])
 
 
 def sink_csv_single(spark, folder):
