@@ -20,7 +20,7 @@ _checked_rows: dict = {}
 
 def bounded_rows(df: DataFrame, max_rows: int) -> int:
     """Number of rows of `df`, counting at most max_rows + 1 of them."""
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    key = (df.semanticHash(), hash(tuple(sorted(df.inputFiles()))), max_rows)
     if key not in _checked_rows:
         _checked_rows[key] = df.limit(max_rows + 1).count()
     return _checked_rows[key]
