@@ -88,3 +88,20 @@ def consistent_keys(df: DataFrame, key: str, value_columns, rows_column: str = "
     accepted = g.filter(same).select(key, *[F.col(f"_lo.{c}").alias(c) for c in value_columns])
     rejected = g.filter(~same).select(key, rows_column)
     return accepted, rejected
+
+
+def hot_values(df: DataFrame, column: str, share: float = 0.01, fraction: float = 0.01) -> list:
+    """Values of `column` holding at least `share` of the rows of a sample.
+
+    Reads one column of a `fraction` sample. At most 1/share values can each
+    hold that share, so the returned list is bounded whatever the data size.
+    The sample only decides which keys take the hot path of a join; every
+    row is still joined.
+    """
+    sampled = df.select(column).sample(fraction=fraction)
+    total = sampled.count()
+    if total == 0:
+        return []
+    cap = int(1 / share) + 1
+    counts = sampled.filter(F.col(column).isNotNull()).groupBy(column).count()
+    return [r[column] for r in counts.filter(F.col("count") >= share * total).limit(cap).collect()]

@@ -9,6 +9,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.common import hot_values
 from ledgerlens.operators.model import analysis_view
 from ledgerlens.plans import queries as q
 from ledgerlens.plans.tables import RawTables, clean_fact, customer_dimension
@@ -69,3 +70,15 @@ def test_catalog_tables_created_with_warehouse_types(spark, scratch):
     assert cols["amount"] == "decimal(15,2)"
     spark.sql("INSERT INTO ledger_test.categories VALUES ('rice', 'Groceries', 'Essential')")
     assert spark.table("ledger_test.categories").count() == 1
+
+
+def test_hot_customers_take_the_broadcast_path(spark, data_dir):
+    raw = RawTables(spark, f"{data_dir}/sf0.01")
+    fact, customers = clean_fact(raw), customer_dimension(raw)
+    expected = analysis_view(fact, customers)
+    hot = hot_values(raw.txn_raw, "customer_id", share=0.05, fraction=1.0)
+    assert hot, "the sample tables have a customer with about a tenth of the rows"
+    view = analysis_view(fact, customers, broadcast_limit=0, hot_keys=hot)
+    plan = plan_of(view)
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin LeftOuter" in plan
+    assert view.exceptAll(expected).count() == 0 and expected.exceptAll(view).count() == 0
