@@ -138,3 +138,16 @@ def test_approx_customers_within_five_percent(spark, data_dir):
         est = {r["income_level"]: r["customers_est"] for r in q.approx_customers_by_income_level(spark, folder).collect()}
         assert set(est) == set(exact)
         assert all(abs(est[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_read_chunks_aligns_header_layouts(spark, scratch):
+    from ledgerlens.sources.csv import read_chunks
+    # Two made-up export layouts with the same columns in different orders.
+    spark.createDataFrame([("1", "x")], "a string, b string").write.option("header", "true").csv(f"{scratch}/ab")
+    spark.createDataFrame([("y", "2"), ("NA", "")], "b string, a string").write.option("header", "true") \
+        .csv(f"{scratch}/ba")
+    ab = spark.createDataFrame([], "a string, b string").schema
+    ba = spark.createDataFrame([], "b string, a string").schema
+    got = sorted((tuple(r) for r in read_chunks(spark, [(f"{scratch}/ab", ab), (f"{scratch}/ba", ba)]).collect()),
+                 key=str)
+    assert got == sorted([("1", "x"), ("2", "y"), (None, "NA")], key=str)
