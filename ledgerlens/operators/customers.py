@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.parse import parse_decimal, parse_int_truncated, parse_iso_date
+from ..functions.text import styled
 from ..rules import DEFAULT_RULES, CleaningRules
 from ..schemas import CUSTOMER_SCHEMA, RAW_CUSTOMER_COLUMNS
 from .common import broadcast_if_small, consistent_keys, normalize_text
@@ -38,32 +39,54 @@ def canonicalize(df: DataFrame, column: str, aliases: DataFrame, out: str | None
     """
     lookup = broadcast_if_small(alias_lookup(aliases, alias_col, target_col))
     joined = df.join(lookup, F.lower(F.col(column)) == F.col("_alias_key"), "left")
-    return (joined.withColumn(out or column, F.coalesce(F.col("_alias_target"), F.col(column)))
-            .drop("_alias_key", "_alias_target"))
+    target = out or column
+    fixed = F.coalesce(F.col("_alias_target"), F.col(column)).alias(target)
+    cols = [F.col(c) if c != target else fixed for c in df.columns]
+    if target not in df.columns:
+        cols.append(fixed)
+    return joined.select(*cols)
 
 
 def null_outside(df: DataFrame, column: str, lo: int, hi: int, out: str | None = None) -> DataFrame:
     """Reads the text as a number truncated to an integer; null outside [lo, hi]."""
-    v = parse_int_truncated(column)
-    return df.withColumn(out or column, F.when(v.between(lo, hi), v))
+    return df.withColumn(out or column, bounded_int(column, lo, hi))
 
 
 def null_non_positive(df: DataFrame, column: str, out: str | None = None,
                       precision: int = 10, scale: int = 2) -> DataFrame:
     """Reads the text as money; null when unreadable, zero or negative."""
-    v = parse_decimal(column, precision, scale)
-    return df.withColumn(out or column, F.when(v > 0, v))
+    return df.withColumn(out or column, positive_money(column, precision, scale))
+
+
+def bounded_int(c, lo: int, hi: int):
+    """The text as a number truncated to an integer, null outside [lo, hi]."""
+    v = parse_int_truncated(c)
+    return F.when(v.between(lo, hi), v)
+
+
+def positive_money(c, precision: int = 10, scale: int = 2):
+    """The text as money, null when unreadable, zero or negative."""
+    v = parse_decimal(c, precision, scale)
+    return F.when(v > 0, v)
 
 
 def conform_customers(raw: DataFrame, aliases: DataFrame,
                       rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Types every raw customer row into the warehouse schema; repeats are kept."""
+    """Types every raw customer row into the warehouse schema; repeats are kept.
+
+    One projection types the columns, the alias lookup then fixes the city.
+    """
     lo, hi = rules.age_bounds
-    df = normalize_customer_text(raw.select(*RAW_CUSTOMER_COLUMNS), rules)
-    df = canonicalize(df, "city", aliases)
-    df = null_outside(df, "age", lo, hi)
-    df = null_non_positive(df, "monthly_income_usd")
-    df = df.withColumn("customer_since", parse_iso_date("customer_since"))
+    styles = rules.styles("customers")
+    typed = raw.select(*[
+        (styled(c, styles[c]) if c in styles
+         else bounded_int(c, lo, hi) if c == "age"
+         else positive_money(c) if c == "monthly_income_usd"
+         else parse_iso_date(c) if c == "customer_since"
+         else F.col(c)).alias(c)
+        for c in RAW_CUSTOMER_COLUMNS
+    ])
+    df = canonicalize(typed, "city", aliases)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in CUSTOMER_SCHEMA.fields])
 
 

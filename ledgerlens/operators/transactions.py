@@ -11,10 +11,11 @@ projections that Spark fuses into one code-generated stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.parse import parse_date_mixed, parse_decimal
+from ..functions.text import styled
 from ..rules import DEFAULT_RULES, CleaningRules
 from ..schemas import FACT_SCHEMA, RAW_TXN_COLUMNS
 from .common import broadcast_if_small, dedupe, normalize_text
@@ -53,9 +54,24 @@ def parse_amounts(df: DataFrame) -> DataFrame:
     })
 
 
+def anomaly_flag(amount: Column) -> Column:
+    """True when the amount is null, zero or negative; never null."""
+    return F.coalesce(amount <= 0, F.lit(True))
+
+
+def usd_value(amount: Column, amount_usd: Column, currency: Column,
+              rules: CleaningRules = DEFAULT_RULES) -> Column:
+    """amount_usd, or where it is null, amount / units-per-dollar of a known
+    currency rounded half up to cents; null for any other currency."""
+    rates = F.create_map(*[x for cur, rate in rules.units_per_usd for x in (F.lit(cur), F.lit(rate))])
+    rate = F.when(currency.isNotNull(), F.try_element_at(rates, currency))
+    converted = F.round(amount / rate, 2).try_cast("decimal(15,2)")
+    return F.coalesce(amount_usd, converted)
+
+
 def flag_anomalies(df: DataFrame, column: str = "amount") -> DataFrame:
     """is_anomaly: the amount is null, zero or negative. Rows are kept."""
-    return df.withColumn("is_anomaly", F.coalesce(F.col(column) <= 0, F.lit(True)))
+    return df.withColumn("is_anomaly", anomaly_flag(F.col(column)))
 
 
 def backfill_usd(df: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -65,11 +81,7 @@ def backfill_usd(df: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFra
     any other or null currency leaves the value null. A present amount_usd is
     kept even when amount is bad.
     """
-    rates = F.create_map(*[x for cur, rate in rules.units_per_usd for x in (F.lit(cur), F.lit(rate))])
-    cur = F.col("currency")
-    rate = F.when(cur.isNotNull(), F.try_element_at(rates, cur))
-    converted = F.round(F.col("amount") / rate, 2).try_cast("decimal(15,2)")
-    return df.withColumn("amount_usd", F.coalesce(F.col("amount_usd"), converted))
+    return df.withColumn("amount_usd", usd_value(F.col("amount"), F.col("amount_usd"), F.col("currency"), rules))
 
 
 def fill_defaults(df: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -88,13 +100,10 @@ def derive_spending_type(tx: DataFrame, category_dim: DataFrame,
     lookup = category_dim.select(
         F.col("sub_category").alias("_dim_key"), F.col("spending_type").alias("_dim_type")
     )
-    joined = tx.drop("spending_type").join(
-        broadcast_if_small(lookup), F.col("sub_category") == F.col("_dim_key"), "left"
-    )
-    typed = joined.withColumn(
-        "spending_type", F.coalesce(F.col("_dim_type"), F.lit(rules.unknown_spending_type))
-    )
-    return typed.drop("_dim_key", "_dim_type")
+    joined = tx.join(broadcast_if_small(lookup), F.col("sub_category") == F.col("_dim_key"), "left")
+    derived = F.coalesce(F.col("_dim_type"), F.lit(rules.unknown_spending_type)).alias("spending_type")
+    cols = [c for c in tx.columns if c != "spending_type"]
+    return joined.select(*[F.col(c) for c in cols], derived)
 
 
 def conform_fact(df: DataFrame) -> DataFrame:
@@ -104,13 +113,38 @@ def conform_fact(df: DataFrame) -> DataFrame:
 
 def clean_survivors(survivors: DataFrame, category_dim: DataFrame,
                     rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Cleans deduplicated raw rows into fact rows; undated rows are dropped."""
-    df = normalize_transaction_text(survivors, rules)
-    df = drop_undated(parse_dates(df))
-    df = flag_anomalies(parse_amounts(df))
-    df = fill_defaults(backfill_usd(df, rules), rules)
-    df = derive_spending_type(df, category_dim, rules)
-    return conform_fact(df)
+    """Cleans deduplicated raw rows into fact rows; undated rows are dropped.
+
+    The steps (case folding, dates, amounts, anomaly flag, back-fill,
+    defaults) are the column expressions of the single-step operators above,
+    composed into two projections around the date filter.
+    """
+    styles = rules.styles("transactions")
+    defaults = dict(rules.transaction_defaults)
+
+    def text(c):
+        return styled(c, styles[c]) if c in styles else F.col(c)
+
+    parsed = survivors.select(
+        "transaction_id", "customer_id", parse_date_mixed("date").alias("date"),
+        parse_decimal(F.regexp_replace(F.col("amount"), ",", "")).alias("amount"),
+        text("currency").alias("currency"), parse_decimal("amount_usd").alias("amount_usd"),
+        text("category").alias("category"), text("sub_category").alias("sub_category"),
+        text("transaction_type").alias("transaction_type"), text("payment_method").alias("payment_method"),
+        "notes",
+    ).filter(F.col("date").isNotNull())
+
+    def filled(c):
+        return F.coalesce(F.col(c), F.lit(defaults[c])) if c in defaults else F.col(c)
+
+    typed = parsed.select(
+        "transaction_id", "customer_id", "date", "amount", filled("currency").alias("currency"),
+        usd_value(F.col("amount"), F.col("amount_usd"), F.col("currency"), rules).alias("amount_usd"),
+        "category", filled("sub_category").alias("sub_category"),
+        filled("transaction_type").alias("transaction_type"), filled("payment_method").alias("payment_method"),
+        filled("notes").alias("notes"), anomaly_flag(F.col("amount")).alias("is_anomaly"),
+    )
+    return conform_fact(derive_spending_type(typed, category_dim, rules))
 
 
 def clean_transactions(raw: DataFrame, category_dim: DataFrame,
