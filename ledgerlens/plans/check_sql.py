@@ -604,6 +604,7 @@ CHECKS = {
     "dimension_key_check": DIMENSION_KEY_CHECK_SQL,
     "warehouse_reload": WAREHOUSE_RELOAD_SQL,
     "warehouse_append": WAREHOUSE_RELOAD_SQL,
+    "warehouse_create": WAREHOUSE_RELOAD_SQL,
     "sink_jdbc_append": WAREHOUSE_RELOAD_SQL,
     "validate_row_counts": VALIDATE_ROW_COUNTS_SQL,
     "daily_validated_load": VALIDATE_ROW_COUNTS_SQL,

@@ -7,6 +7,8 @@ folder under the session's shared folder (`spark.checkpoint.dir`).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,9 @@ from ..schemas import FACT_SCHEMA, LOAD_ORDER, RAW_TXN_COLUMNS, RAW_TXN_SCHEMA
 from ..session import run_folder
 from ..sources.csv import combine, file_row_counts, read_raw, write_csv
 from ..sources.jdbc import read_jdbc, view_query, table_row_counts, write_jdbc
-from ..sources.warehouse import Warehouse, append_warehouse, reload_warehouse, write_clustered
+from ..sources.warehouse import (
+    Warehouse, append_warehouse, create_warehouse, reload_warehouse, write_clustered,
+)
 from . import pages
 from .daily import validated_load
 from .etl import RawInputs, build_tables, load_dimension, run_etl
@@ -394,6 +398,22 @@ def warehouse_reload(spark, folder):
     return reload_warehouse(tables, wh)
 
 
+def warehouse_create(spark, folder):
+    """Creates the typed catalog tables (length limits, decimal scales, the
+    is_anomaly default) in a new database and loads the cleaned tables into
+    them; a value longer than its column's limit fails the load."""
+    root = run_folder(spark, "catalog")
+    database = "ledger_" + root.rsplit("-", 1)[-1]
+    create_warehouse(spark, root, database=database)
+    tables, _, _ = build_tables(RawInputs.from_folder(spark, folder))
+    for name in LOAD_ORDER:
+        columns = [f.name for f in spark.table(f"{database}.{name}").schema.fields]
+        tables[name].select(*columns).write.insertInto(f"{database}.{name}", overwrite=True)
+    return reduce(DataFrame.unionByName, [
+        spark.table(f"{database}.{name}").agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(name).alias("table_name"), "row_count") for name in LOAD_ORDER])
+
+
 def warehouse_append(spark, folder):
     wh, _, tables = _loaded(spark, folder, "append")
     return append_warehouse(tables, wh)
