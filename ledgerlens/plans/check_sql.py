@@ -9,6 +9,8 @@ same tables and compare the rows.
 
 from __future__ import annotations
 
+import re
+
 # Decimal numeral with optional sign, exponent and surrounding whitespace.
 _NUM = r"'^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$'"
 
@@ -416,7 +418,6 @@ _RESEND_ORDER = "exported_at DESC NULLS LAST, " + ", ".join(f"{c} ASC NULLS LAST
 
 def _resend_chain() -> str:
     """The cleaning chain over the latest re-sent row per id, with r_ names."""
-    import re
     chain = FACT_CTES[len(CATEGORY_DIM_CTES):]
     chain = chain.replace(f"ORDER BY {_RAW_ORDER}) AS rn FROM txn_raw)",
                           f"ORDER BY {_RESEND_ORDER}) AS rn FROM txn_resend)")
