@@ -30,13 +30,14 @@ def _words(text: str) -> Column:
     return F.array_remove(F.split(text, r"[ \t-\r]+"), "")
 
 
-def _shingles(words: str) -> Column:
-    """A hash for each run of five words; the last four are shorter and match nothing."""
-    return F.transform(words, lambda _, i: F.xxhash64(F.slice(words, i + 1, SHINGLE_WORDS)))
+def _shingle(words: str, at: Column) -> Column:
+    """A hash of the five words from a position on; past the end there are fewer, which match nothing."""
+    return F.xxhash64(*[F.get(words, at + k) for k in range(SHINGLE_WORDS)])
 
 
-def _whole_shingles(words: str) -> Column:
-    return F.slice(_shingles(words), 1, F.greatest(F.size(words) - (SHINGLE_WORDS - 1), F.lit(0)))
+def _shingles(words: str) -> Column:
+    """The hashes of all runs of five words."""
+    return F.slice(F.transform(words, lambda _, i: _shingle(words, i)), 1, F.greatest(F.size(words) - (SHINGLE_WORDS - 1), F.lit(0)))
 
 
 def simhash(words: str) -> Column:
@@ -62,7 +63,7 @@ def benchmark_items(benchmark: DataFrame) -> DataFrame:
     A shingle weighs ln(1 + items / items that hold it): text that many items share says little.
     """
     items = benchmark.select("item_id", _words("text").alias("words")).where(F.size("words") >= SHINGLE_WORDS).distinct()
-    items = stored(items.withColumn("grams", _whole_shingles("words")), "items")
+    items = stored(items.withColumn("grams", _shingles("words")), "items")
     count = items.count()
     weight = (items.select("item_id", F.explode(F.array_distinct("grams")).alias("gram")).groupBy("gram")
               .agg(F.log1p(F.lit(float(count)) / F.count_distinct("item_id")).alias("weight")))
@@ -85,11 +86,14 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, threshold: float =
     total = items.agg(F.sum(F.size("grams"))).first()[0] or 0
     passes = max(1, -(-total // block_shingles))
     grams = items.select("item_id", F.col("n").alias("n_words"), F.explode("grams").alias("g")).select("g.gram", "g.at", "n_words").distinct()
-    texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), _words("text").alias("words")).where(F.size("words") >= SHINGLE_WORDS)
-    places = texts.select("doc_id", "text_key", "words", F.posexplode(_shingles("words")).alias("pos", "gram"))
+    texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), _words("text").alias("words"))
+    # One generated loop splits, hashes and looks up each text. The outer form has no
+    # filter on empty arrays, for which Spark would split every text once more.
+    places = texts.select("doc_id", "text_key", "words", F.posexplode_outer("words").alias("pos", "word")).withColumn("gram", _shingle("words", F.col("pos")))
 
     def windows(part: int) -> DataFrame:
-        found = places.join(F.broadcast(grams.where(F.pmod(F.xxhash64("gram"), F.lit(passes)) == part)), "gram")
+        some = grams if passes == 1 else grams.where(F.pmod(F.xxhash64("gram"), F.lit(passes)) == part)
+        found = places.join(F.broadcast(some), "gram")
         start = F.greatest(F.col("pos") - F.col("at"), F.lit(0))
         return found.select("doc_id", "text_key", start.alias("start"), F.slice("words", start + 1, F.col("n_words")).alias("window"), "n_words").distinct()
 
@@ -99,7 +103,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, threshold: float =
     left = texts_of.select("window_key", "n_words", "window", "print", F.explode(blocks("print", radius)).alias("b"))
     right = items.select("item_id", F.col("n").alias("n_words"), F.col("print").alias("item_print"), "grams", F.explode(blocks("print", radius)).alias("b"))
     near = (left.join(right, ["n_words", "b"]).where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius)
-            .select("window_key", "n_words", "item_id", "grams", _whole_shingles("window").alias("own")))
+            .select("window_key", "n_words", "item_id", "grams", _shingles("window").alias("own")))
     whole = F.aggregate("grams", F.lit(0.0), lambda s, g: s + g["weight"])
     shared = F.aggregate("grams", F.lit(0.0), lambda s, g: s + F.when(F.array_contains("own", g["gram"]), g["weight"]).otherwise(0.0))
     alike = near.select("window_key", "n_words", "item_id", (shared / whole).alias("similarity")).where(F.col("similarity") >= threshold).distinct()
