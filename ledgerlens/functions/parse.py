@@ -33,15 +33,17 @@ def parse_decimal(c, precision: int = 15, scale: int = 2) -> Column:
     A value too large for the precision is null as well.
     """
     t = col_of(c)
-    wide = F.trim(t, F.lit(" \t\r\n")).try_cast("decimal(38,10)")
-    return F.when(t.rlike(NUMERAL), F.round(wide, scale)).try_cast(f"decimal({precision},{scale})")
+    # The cast from text rounds once; any step between would round a second time.
+    return F.when(t.rlike(NUMERAL), F.trim(t, F.lit(" \t\r\n")).try_cast(f"decimal({precision},{scale})"))
 
 
 def parse_int_truncated(c) -> Column:
     """Reads a numeral and truncates it toward zero to an integer; '25.0' is 25."""
-    t = col_of(c)
-    wide = F.trim(t, F.lit(" \t\r\n")).try_cast("decimal(38,10)")
-    return F.when(t.rlike(NUMERAL), wide).try_cast("int")
+    t = F.trim(col_of(c), F.lit(" \t\r\n"))
+    digits = F.regexp_extract(t, r"^[+-]?[0-9]*", 0)
+    whole = F.when(digits.rlike("[0-9]"), digits).otherwise(F.lit("0")).try_cast("int")
+    exponent = t.try_cast("decimal(38,10)").try_cast("int")
+    return F.when(t.rlike(NUMERAL), F.when(t.rlike("[eE]"), exponent).otherwise(whole))
 
 
 def parse_date_mixed(c, readings=DATE_READINGS) -> Column:

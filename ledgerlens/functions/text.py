@@ -57,7 +57,7 @@ def title_case(c) -> Column:
 
 def one_decimal(c) -> Column:
     """A number rounded half to even to one decimal and written with exactly one."""
-    return F.bround(col_of(c).cast("decimal(38,10)"), 1).cast("decimal(38,1)").cast("string")
+    return F.bround(col_of(c).cast("decimal(38,18)"), 1).cast("decimal(38,1)").cast("string")
 
 
 def percent_label(c) -> Column:
@@ -67,7 +67,9 @@ def percent_label(c) -> Column:
 
 def millions_label(c) -> Column:
     """'$129.7M': dollars divided by a million, rounded half to even to one decimal."""
-    return F.concat(F.lit("$"), one_decimal(col_of(c).cast("decimal(38,2)") / F.lit(1_000_000)), F.lit("M"))
+    # Rounded before the division, which would round as well.
+    rounded = F.bround(col_of(c).cast("decimal(30,2)"), -5)
+    return F.concat(F.lit("$"), one_decimal(rounded / F.lit(1_000_000)), F.lit("M"))
 
 
 def thousands_label(c) -> Column:

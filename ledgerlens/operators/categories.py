@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..rules import DEFAULT_RULES, CleaningRules
-from .common import broadcast_if_small, consistent_keys
+from .common import consistent_keys
 
 
 def normalize_categories(raw: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def flatten_taxonomy(tree: DataFrame, category_dim_df: DataFrame,
     lookup = category_dim_df.select(
         F.col("sub_category").alias("_key"), F.col("spending_type").alias("_type")
     )
-    joined = items.join(broadcast_if_small(lookup), F.col("sub_category") == F.col("_key"), "left")
+    joined = items.join(lookup, F.col("sub_category") == F.col("_key"), "left")
     return joined.select(
         "category", "sub_category",
         F.coalesce(F.col("_type"), F.lit(rules.unknown_spending_type)).alias("spending_type"),

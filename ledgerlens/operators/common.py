@@ -7,36 +7,6 @@ from pyspark.sql import functions as F
 
 from ..functions.text import styled
 
-# Largest lookup, in rows, that is broadcast to every task. Above it the join
-# shuffles both sides and adaptive execution splits skewed partitions.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-# Row counts of lookups already checked in this process, keyed by the
-# lookup's plan and the files it reads, so repeated jobs over the same inputs
-# check once. New or rewritten input files give a new key.
-_checked_rows: dict = {}
-
-
-def bounded_rows(df: DataFrame, max_rows: int) -> int:
-    """Number of rows of `df`, counting at most max_rows + 1 of them."""
-    key = (df.semanticHash(), hash(tuple(sorted(df.inputFiles()))), max_rows)
-    if key not in _checked_rows:
-        _checked_rows[key] = df.limit(max_rows + 1).count()
-    return _checked_rows[key]
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Marks `df` for broadcast only after checking it has at most `max_rows` rows.
-
-    The check reads at most max_rows + 1 rows of the lookup, never the other
-    side of the join. Above the limit the join is asked to shuffle both sides
-    (sort-merge), whatever the optimizer's size estimate says; adaptive
-    execution then splits skewed partitions.
-    """
-    return F.broadcast(df) if bounded_rows(df, max_rows) <= max_rows else df.hint("shuffle_merge")
-
-
 def normalize_text(df: DataFrame, styles: dict) -> DataFrame:
     """Trims the named columns and applies their case style; null stays null."""
     return df.withColumns({c: styled(c, s) for c, s in styles.items()})
@@ -88,20 +58,3 @@ def consistent_keys(df: DataFrame, key: str, value_columns, rows_column: str = "
     accepted = g.filter(same).select(key, *[F.col(f"_lo.{c}").alias(c) for c in value_columns])
     rejected = g.filter(~same).select(key, rows_column)
     return accepted, rejected
-
-
-def hot_values(df: DataFrame, column: str, share: float = 0.01, fraction: float = 0.01) -> list:
-    """Values of `column` holding at least `share` of the rows of a sample.
-
-    Reads one column of a `fraction` sample. At most 1/share values can each
-    hold that share, so the returned list is bounded whatever the data size.
-    The sample only decides which keys take the hot path of a join; every
-    row is still joined.
-    """
-    sampled = df.select(column).sample(fraction=fraction)
-    total = sampled.count()
-    if total == 0:
-        return []
-    cap = int(1 / share) + 1
-    counts = sampled.filter(F.col(column).isNotNull()).groupBy(column).count()
-    return [r[column] for r in counts.filter(F.col("count") >= share * total).limit(cap).collect()]

@@ -9,7 +9,7 @@ from ..functions.parse import parse_decimal, parse_int_truncated, parse_iso_date
 from ..functions.text import styled
 from ..rules import DEFAULT_RULES, CleaningRules
 from ..schemas import CUSTOMER_SCHEMA, RAW_CUSTOMER_COLUMNS
-from .common import broadcast_if_small, consistent_keys, normalize_text
+from .common import consistent_keys, normalize_text
 
 
 def normalize_customer_text(df: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -37,7 +37,7 @@ def canonicalize(df: DataFrame, column: str, aliases: DataFrame, out: str | None
     alias's target; other values, and nulls, pass through. Accents matter.
     The alias table is a small lookup, broadcast after a size check.
     """
-    lookup = broadcast_if_small(alias_lookup(aliases, alias_col, target_col))
+    lookup = alias_lookup(aliases, alias_col, target_col)
     joined = df.join(lookup, F.lower(F.col(column)) == F.col("_alias_key"), "left")
     target = out or column
     fixed = F.coalesce(F.col("_alias_target"), F.col(column)).alias(target)

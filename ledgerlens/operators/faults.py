@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ..functions.draws import draw_hash, draw_unit, rate_units
 from ..functions.parse import parse_iso_date
-from .common import broadcast_if_small
 
 # Text noise of the exported data: 10% lower case, 7% upper case, 5% padded.
 TEXT_NOISE_RATES = (0.10, 0.07, 0.05)
@@ -101,7 +100,7 @@ def inject_variants(df: DataFrame, column: str, variants: DataFrame, key: str =
     spellings = (variants.filter(F.col(variant_col).isNotNull())
                  .groupBy(F.col(value_col).alias("_v_value"))
                  .agg(F.array_sort(F.collect_list(variant_col)).alias("_v_list")))
-    joined = df.join(broadcast_if_small(spellings), F.col(column) == F.col("_v_value"), "left")
+    joined = df.join(spellings, F.col(column) == F.col("_v_value"), "left")
     k = F.size("_v_list")
     pick = F.element_at("_v_list", (F.pmod(draw_hash(f"{column}_pick", key), k) + 1).cast("int"))
     hit = (draw_unit(f"{column}_var", key) < rate_units(rate)) & F.col("_v_list").isNotNull() & (k >= 1)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..rules import DEFAULT_RULES, CleaningRules
 from ..schemas import RAW_TXN_COLUMNS
-from .common import broadcast_if_small, dedupe
+from .common import dedupe
 from .transactions import clean_survivors
 
 
@@ -40,6 +40,6 @@ def merge_resend(fact: DataFrame, resend: DataFrame, category_dim: DataFrame,
     batch again gives the same fact.
     """
     cleaned = clean_survivors(latest_resent(resend), category_dim, rules)
-    ids = broadcast_if_small(cleaned.select(F.col("transaction_id").alias("_batch_id")))
+    ids = cleaned.select(F.col("transaction_id").alias("_batch_id"))
     untouched = fact.join(ids, fact["transaction_id"].eqNullSafe(F.col("_batch_id")), "left_anti")
     return untouched.unionByName(cleaned)

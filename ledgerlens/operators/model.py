@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ..rules import KNOWN_SPENDING_TYPES, Segment
 from ..schemas import VIEW_COLUMNS
-from .common import BROADCAST_ROW_LIMIT, bounded_rows
 
 CUSTOMER_ATTRIBUTES = ("city", "occupation", "income_level", "age", "gender", "monthly_income_usd")
 
@@ -27,46 +26,27 @@ def with_calendar(df: DataFrame, column: str = "date") -> DataFrame:
     })
 
 
-def analysis_view(fact: DataFrame, customers: DataFrame,
-                  broadcast_limit: int = BROADCAST_ROW_LIMIT, hot_keys=None) -> DataFrame:
+def analysis_view(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Every fact row with its customer's attributes and calendar columns.
 
     Unmatched transactions stay, with null customer columns; the view's
     customer_id comes from the customer row, so it is null for them.
 
-    The customer dimension is broadcast when a size check allows. Otherwise
-    the join shuffles on customer_id, and customers holding a large share of
-    the transactions (`hot_keys`: a list, or a function returning one, of at
-    most a few hundred ids) take a separate path: their fact rows stay where
-    they are and meet a broadcast of just their dimension rows, so no task
-    receives a hot customer's rows whole.
+    Spark broadcasts the customers while their current size allows it and
+    shuffles both sides otherwise. Pass the stored customer table for a large
+    dimension: adaptive execution then splits the partitions of customers with
+    many transactions.
     """
     cust = customers.select(
         F.col("customer_id").alias("_cust_key"),
         *CUSTOMER_ATTRIBUTES,
         F.col("customer_id").alias("_cust_id"),
     )
-    if bounded_rows(cust, broadcast_limit) <= broadcast_limit:
-        joined = _join_customers(fact, F.broadcast(cust))
-    else:
-        hot = hot_keys() if callable(hot_keys) else list(hot_keys or [])
-        if hot:
-            is_hot = F.col("customer_id").isin(hot)
-            hot_part = _join_customers(fact.filter(is_hot),
-                                       F.broadcast(cust.filter(F.col("_cust_key").isin(hot))))
-            cold_part = _join_customers(fact.filter(~is_hot | F.col("customer_id").isNull()),
-                                        cust.hint("shuffle_merge"))
-            joined = hot_part.unionByName(cold_part)
-        else:
-            joined = _join_customers(fact, cust.hint("shuffle_merge"))
+    joined = fact.join(cust, fact["customer_id"] == cust["_cust_key"], "left")
     joined = with_calendar(joined.drop("customer_id").withColumnRenamed("_cust_id", "customer_id"))
     return joined.select(*VIEW_COLUMNS)
 
 
-def _join_customers(fact: DataFrame, cust: DataFrame) -> DataFrame:
-    return fact.join(cust, fact["customer_id"] == cust["_cust_key"], "left")
-
-
 def apply_filters(view: DataFrame, segment: Segment | None = None) -> DataFrame:
     """Optional filters, ANDed: a date range (both ends included, applied only
     when both are given) and exact city and income level ('All' or None turns

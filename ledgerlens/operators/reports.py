@@ -74,32 +74,6 @@ def ranked(df: DataFrame, measure: str, ascending: bool, key, position: str = "p
     return df.withColumn(position, F.row_number().over(w))
 
 
-def ranked_large(df: DataFrame, measure: str, ascending: bool, key, position: str = "position") -> DataFrame:
-    """`ranked` for a grouped result too large for one task.
-
-    A global sort range-partitions the rows across tasks, in order; the
-    sorted rows are checkpointed so every later step sees the same
-    partitions. Each row's position is its number within its partition plus
-    the rows of the partitions before it, taken from a table with one row per
-    partition. No step gathers the rows in one place.
-    """
-    from ..session import shared_dir
-
-    keys = [key] if isinstance(key, str) else list(key)
-    m = F.col(measure).asc() if ascending else F.col(measure).desc()
-    order = [m, *[F.col(k).asc() for k in keys]]
-    shared_dir(df.sparkSession)
-    ordered = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-               .withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
-               .select("_part", "_offset"))
-    within = Window.partitionBy("_part").orderBy(*order)
-    numbered = ordered.join(F.broadcast(offsets), "_part").withColumn(
-        position, (F.col("_offset") + F.row_number().over(within)).cast("int"))
-    return numbered.drop("_part", "_offset")
-
-
 def top_k(df: DataFrame, measure: str, k: int, key, position: str = "position") -> DataFrame:
     """The k groups with the largest measure, ties broken by key ascending.
 
@@ -166,8 +140,9 @@ def kpi_by_segment(v: DataFrame, dimensions=("city", "income_level"), all_label:
         *[F.grouping(d).alias(f"_g_{d}") for d in dims],
     )
     for d in dims:
-        # A grouped (not rolled-up) null value is not a filter choice.
-        cube = cube.filter((F.col(f"_g_{d}") == 1) | F.col(d).isNotNull())
+        # A grouped null is no filter choice, nor is a value called like the total:
+        # both count in the totals only.
+        cube = cube.filter((F.col(f"_g_{d}") == 1) | (F.col(d) != all_label))
     labelled = cube.select(
         *[F.when(F.col(f"_g_{d}") == 1, F.lit(all_label)).otherwise(F.col(d)).alias(d) for d in dims],
         "income", "expense", "anomalies",

@@ -18,7 +18,7 @@ from ..functions.parse import parse_date_mixed, parse_decimal
 from ..functions.text import styled
 from ..rules import DEFAULT_RULES, CleaningRules
 from ..schemas import FACT_SCHEMA, RAW_TXN_COLUMNS
-from .common import broadcast_if_small, dedupe, normalize_text
+from .common import dedupe, normalize_text
 
 
 def dedupe_transactions(raw: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def derive_spending_type(tx: DataFrame, category_dim: DataFrame,
     lookup = category_dim.select(
         F.col("sub_category").alias("_dim_key"), F.col("spending_type").alias("_dim_type")
     )
-    joined = tx.join(broadcast_if_small(lookup), F.col("sub_category") == F.col("_dim_key"), "left")
+    joined = tx.join(lookup, F.col("sub_category") == F.col("_dim_key"), "left")
     derived = F.coalesce(F.col("_dim_type"), F.lit(rules.unknown_spending_type)).alias("spending_type")
     cols = [c for c in tx.columns if c != "spending_type"]
     return joined.select(*[F.col(c) for c in cols], derived)

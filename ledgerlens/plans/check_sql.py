@@ -18,7 +18,7 @@ _NUM = r"'^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$'"
 def _dec(x: str, p: int = 15, s: int = 2) -> str:
     """Text to decimal(p, s), rounded half away from zero; junk gives null."""
     return (f"(CASE WHEN regexp_matches({x}, {_NUM}) "
-            f"THEN TRY_CAST(round(TRY_CAST(trim({x}) AS DECIMAL(38,10)), {s}) AS DECIMAL({p},{s})) END)")
+            f"THEN TRY_CAST(trim({x}) AS DECIMAL({p},{s})) END)")
 
 
 def _initcap(x: str) -> str:
@@ -74,7 +74,7 @@ cust_ok AS (SELECT * FROM cust_dist WHERE customer_id IN (
               SELECT customer_id FROM cust_dist GROUP BY customer_id HAVING count(*) = 1)),
 cust_typed AS (
   SELECT customer_id, {_initcap("trim(name, ' ')")} AS name,
-         CASE WHEN regexp_matches(age, {_NUM}) THEN trunc(TRY_CAST(trim(age) AS DECIMAL(38,10))) END AS age_n,
+         CASE WHEN regexp_matches(age, {_NUM}) THEN trunc(TRY_CAST(trim(age) AS DECIMAL(38,20))) END AS age_n,
          gender, marital_status, {_initcap("trim(city, ' ')")} AS city_n, income_level,
          {_dec("monthly_income_usd", 10, 2)} AS income_n, occupation, account_type,
          CASE WHEN regexp_matches(customer_since, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
@@ -150,7 +150,7 @@ SELECT customer_id, raw_city, coalesce(m.canon, city_n) AS city FROM n LEFT JOIN
 NULL_AGE_OUTLIERS_SQL = f"""
 SELECT customer_id, raw_age, CASE WHEN a BETWEEN 15 AND 90 THEN CAST(a AS INTEGER) END AS age FROM (
   SELECT customer_id, age AS raw_age,
-         CASE WHEN regexp_matches(age, {_NUM}) THEN trunc(TRY_CAST(trim(age) AS DECIMAL(38,10))) END AS a
+         CASE WHEN regexp_matches(age, {_NUM}) THEN trunc(TRY_CAST(trim(age) AS DECIMAL(38,20))) END AS a
   FROM cust_raw)"""
 
 NULL_INVALID_INCOME_SQL = f"""

@@ -477,7 +477,7 @@ def scan_jdbc(spark, folder, ranges: int = 4):
     url, props = _embedded_db(spark, "jdbc")
     tables, _, _ = build_tables(RawInputs.from_folder(spark, folder))
     write_jdbc(tables, url, props, mode="overwrite")
-    query = view_query('YEAR(t."date") AS part_year')
+    query = view_query('YEAR(t."date") AS part_year', compare_as="VARCHAR(32672)")
     df = read_jdbc(spark, url, query, props, column="part_year", lower=2023, upper=2026, num_partitions=ranges)
     return model.with_calendar(df.drop("part_year"))
 

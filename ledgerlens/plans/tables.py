@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.categories import category_dim
-from ..operators.common import hot_values
 from ..operators.customers import customer_dim
 from ..operators.model import analysis_view
 from ..operators.transactions import clean_transactions
@@ -47,7 +46,5 @@ def clean_fact(raw: RawTables, rules: CleaningRules = DEFAULT_RULES) -> DataFram
 
 
 def view_of(raw: RawTables, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """The analysis view; hot customers, if the join has to shuffle, are found
-    from one column of a sample of the raw transactions."""
-    return analysis_view(clean_fact(raw, rules), customer_dimension(raw, rules),
-                         hot_keys=lambda: hot_values(raw.txn_raw, "customer_id"))
+    """The analysis view of the raw exports."""
+    return analysis_view(clean_fact(raw, rules), customer_dimension(raw, rules))

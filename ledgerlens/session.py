@@ -38,21 +38,23 @@ def builder(app_name: str = "ledgerlens", master: str | None = None):
 
 
 # Target size of one shuffle partition when sizing partitions from the input.
-TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+TARGET_PARTITION_BYTES = 1536 * 1024 * 1024
 
 
 def scale_conf(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES) -> dict:
     """Shuffle settings for a job reading about `input_bytes`.
 
-    Starts with enough shuffle partitions that each holds about
-    `target_bytes` of the input, so the dedupe and the joins do not spill;
-    adaptive execution then merges partitions that turn out small.
+    Input splits and shuffle partitions hold about `target_bytes` each. Every
+    map task writes a block for every shuffle partition, and the driver keeps
+    track of them all, so their number grows with the square of the partitions:
+    at 100 TB, partitions of 128 MB would need hundreds of billions of blocks.
     """
     partitions = max(200, -(-int(input_bytes) // int(target_bytes)))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(int(target_bytes)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(min(int(target_bytes), 256 * 1024 * 1024)),
+        "spark.sql.files.maxPartitionBytes": str(int(target_bytes) if partitions > 10_000 else 128 * 1024 * 1024),
     }
 
 

@@ -9,16 +9,16 @@ with exactly the rows of one run, and readers never see a half-replaced table.
 
 from __future__ import annotations
 
-import time
 import uuid
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..schemas import LOAD_ORDER, WAREHOUSE_DDL
 
-LOG_SCHEMA = "seq string, segment string, mode string"
+LOG_SCHEMA = "seq long, segment string, mode string"
 
 
 class Warehouse:
@@ -35,27 +35,39 @@ class Warehouse:
         """Writes a new segment and commits it; mode is 'replace' or 'append'."""
         if mode not in ("replace", "append"):
             raise ValueError(f"unknown write mode {mode!r}")
-        seq = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        segment = f"{self.root}/{name}/seg-{seq}"
+        segment = f"{self.root}/{name}/seg-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(segment)
-        entry = self.spark.createDataFrame([(seq, segment, mode)], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").json(self._log(name))
-        return segment
+        while True:
+            # Entries are numbered, not timed: a writer whose clock is late still comes last.
+            seq = self._entries(name).agg(F.coalesce(F.max("seq"), F.lit(0)) + 1).first()[0]
+            entry = self.spark.createDataFrame([(seq, segment, mode)], LOG_SCHEMA)
+            try:
+                entry.coalesce(1).write.mode("errorifexists").json(f"{self._log(name)}/{seq:012d}")
+                return segment
+            except AnalysisException as taken:
+                if taken.getCondition() != "PATH_ALREADY_EXISTS":
+                    raise
+
+    def _entries(self, name: str) -> DataFrame:
+        """The table's log; empty before the first write. A log that can't be read is an error."""
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true").json(self._log(name))
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def segments(self, name: str) -> list:
         """Committed segments since the last replacement, oldest first."""
-        log = self.spark.read.schema(LOG_SCHEMA).json(self._log(name))
+        log = self._entries(name)
         last_replace = F.max(F.when(F.col("mode") == "replace", F.col("seq"))).over(Window.partitionBy())
         live = (log.withColumn("_from", last_replace)
                 .filter(F.col("_from").isNull() | (F.col("seq") >= F.col("_from")))
-                .orderBy("seq").select("segment"))
+                .orderBy("seq", "segment").select("segment"))
         return [r["segment"] for r in live.collect()]
 
     def exists(self, name: str) -> bool:
-        try:
-            return bool(self.segments(name))
-        except Exception:
-            return False
+        return bool(self.segments(name))
 
     def read(self, name: str) -> DataFrame:
         paths = self.segments(name)
@@ -105,10 +117,10 @@ def write_clustered(fact: DataFrame, path: str, partitions: int | None = None,
     Range partitioning on (year, customer, date) gives each task a contiguous
     key range, so a customer holding many rows is spread over several files by
     date, and each year folder holds files with narrow customer ranges that
-    Parquet statistics can skip.
+    Parquet statistics can skip. Years that the new rows lack disappear.
     """
     df = fact.withColumn("year", F.year("date"))
     keys = ["year", *cluster_by]
     df = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
     (df.sortWithinPartitions(*keys)
-     .write.mode("overwrite").partitionBy("year").parquet(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("year").parquet(path))

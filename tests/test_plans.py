@@ -9,10 +9,10 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.common import hot_values
 from ledgerlens.operators.model import analysis_view
 from ledgerlens.plans import queries as q
 from ledgerlens.plans.tables import RawTables, clean_fact, customer_dimension
+from ledgerlens.schemas import CUSTOMER_SCHEMA, FACT_SCHEMA
 from ledgerlens.sources.warehouse import create_warehouse
 
 
@@ -56,11 +56,24 @@ def test_filters_reach_the_scan(spark, small, scratch):
 def test_shuffle_join_path_gives_the_same_view(spark, small):
     raw = RawTables(spark, small)
     fact, customers = clean_fact(raw), customer_dimension(raw)
-    broadcast_view = analysis_view(fact, customers)
-    shuffled_view = analysis_view(fact, customers, broadcast_limit=0)
-    assert "SortMergeJoin" in plan_of(shuffled_view)
-    assert broadcast_view.exceptAll(shuffled_view).count() == 0
-    assert shuffled_view.exceptAll(broadcast_view).count() == 0
+    broadcast_view = {tuple(r) for r in analysis_view(fact, customers).collect()}
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled_view = analysis_view(fact, customers)
+        assert "SortMergeJoin" in plan_of(shuffled_view)
+        assert {tuple(r) for r in shuffled_view.collect()} == broadcast_view
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_broadcast_follows_the_current_size_of_a_file(spark, scratch):
+    path, fact = f"{scratch}/customers", spark.createDataFrame([], FACT_SCHEMA)
+    for rows, join in ((2, "BroadcastHashJoin"), (3_000_000, "SortMergeJoin")):
+        customer = [F.sha2(F.col("id").cast("string"), 256).alias(f.name).cast(f.dataType) if f.name == "customer_id"
+                    else F.lit(None).cast(f.dataType).alias(f.name) for f in CUSTOMER_SCHEMA]
+        spark.range(rows).select(*customer).write.mode("overwrite").parquet(path)
+        assert join in plan_of(analysis_view(fact, spark.read.parquet(path)))
 
 
 def test_catalog_tables_created_with_warehouse_types(spark, scratch):
@@ -70,15 +83,3 @@ def test_catalog_tables_created_with_warehouse_types(spark, scratch):
     assert cols["amount"] == "decimal(15,2)"
     spark.sql("INSERT INTO ledger_test.categories VALUES ('rice', 'Groceries', 'Essential')")
     assert spark.table("ledger_test.categories").count() == 1
-
-
-def test_hot_customers_take_the_broadcast_path(spark, data_dir):
-    raw = RawTables(spark, f"{data_dir}/sf0.01")
-    fact, customers = clean_fact(raw), customer_dimension(raw)
-    expected = analysis_view(fact, customers)
-    hot = hot_values(raw.txn_raw, "customer_id", share=0.05, fraction=1.0)
-    assert hot, "the sample tables have a customer with about a tenth of the rows"
-    view = analysis_view(fact, customers, broadcast_limit=0, hot_keys=hot)
-    plan = plan_of(view)
-    assert "SortMergeJoin" in plan and "BroadcastHashJoin LeftOuter" in plan
-    assert view.exceptAll(expected).count() == 0 and expected.exceptAll(view).count() == 0
