@@ -17,7 +17,8 @@ from .words import FOLDED, Words, run_hashes, slices, words
 # Labelled documents that the text model learns from, at most: those with the
 # smallest hashes of their doc_id. Their features reach the driver, about 2 KB each.
 TRAINING_DOCUMENTS = 10_000
-BUCKETS = 1 << 17
+# Enough for a decisive word seldom to share its bucket with a frequent one.
+BUCKETS = 1 << 20
 SHAPES = 5
 _LETTERS = np.zeros(256, bool)
 _LETTERS[65:91] = _LETTERS[97:123] = _LETTERS[0x80:] = True
@@ -44,34 +45,35 @@ class TextModel:
         # Words of fewer than five documents only help to learn these by heart.
         common = np.bincount(buckets, minlength=BUCKETS) >= 5
         keep = common[buckets]
-        buckets, rows = buckets[keep], rows[keep]
+        used, buckets = np.unique(buckets[keep], return_inverse=True)
+        rows, width = rows[keep], len(used)
         # Each word starts from how much likelier it is in good than in bad documents,
         # so that words with clear evidence are learned before chance differences.
-        ratio = np.log((np.bincount(buckets, good[rows], BUCKETS) + 1) / (good.sum() + 2)) - np.log((np.bincount(buckets, ~good[rows], BUCKETS) + 1) / ((~good).sum() + 2))
+        ratio = np.log((np.bincount(buckets, good[rows], width) + 1) / (good.sum() + 2)) - np.log((np.bincount(buckets, ~good[rows], width) + 1) / ((~good).sum() + 2))
         scale = ratio[buckets]
-        self.word, self.shape = np.zeros(BUCKETS), np.zeros(SHAPES)
+        self.word, self.shape, word = np.zeros(BUCKETS, np.float32), np.zeros(SHAPES), np.zeros(width)
         rate = (good.sum() + 1) / (n + 2)
         self.bias = np.log(rate / (1 - rate))
         if good.all() or not good.any():
             return
-        state = [np.zeros(BUCKETS), np.zeros(SHAPES), 0.0]
-        sums = [np.full(BUCKETS, 1e-8), np.full(SHAPES, 1e-8), 1e-8]
+        state = [np.zeros(width), np.zeros(SHAPES), 0.0]
+        sums = [np.full(width, 1e-8), np.full(SHAPES, 1e-8), 1e-8]
         for step in range(1, steps + 1):
-            z = np.bincount(rows, self.word[buckets] * scale, n) + shapes @ self.shape + self.bias
+            z = np.bincount(rows, word[buckets] * scale, n) + shapes @ self.shape + self.bias
             error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - good) / n
-            slopes = [np.bincount(buckets, error[rows] * scale, BUCKETS) + penalty * self.word, shapes.T @ error, error.sum()]
+            slopes = [np.bincount(buckets, error[rows] * scale, width) + penalty * word, shapes.T @ error, error.sum()]
             moves = []
             for k, slope in enumerate(slopes):
                 state[k] = 0.9 * state[k] + 0.1 * slope
                 sums[k] = 0.99 * sums[k] + 0.01 * slope * slope
                 moves.append(0.05 * state[k] / (1 - 0.9**step) / (np.sqrt(sums[k] / (1 - 0.99**step)) + 1e-5))
-            self.word, self.shape, self.bias = self.word - moves[0], self.shape - moves[1], self.bias - moves[2]
-        self.word = self.word * ratio
+            word, self.shape, self.bias = word - moves[0], self.shape - moves[1], self.bias - moves[2]
+        self.word[used] = word * ratio
 
     def evidence(self, w: Words) -> np.ndarray:
         """The log odds that each text is good."""
         buckets, first, shapes = features(w)
-        total = np.concatenate([[0], np.cumsum(self.word[buckets])])
+        total = np.concatenate([[0], np.cumsum(self.word[buckets], dtype=np.float64)])
         return total[first[1:]] - total[first[:-1]] + shapes @ self.shape + self.bias
 
 
