@@ -255,8 +255,15 @@ def top_cities(v: DataFrame, k: int = 8) -> DataFrame:
     return top_k(expense_by(v, "city"), "usd", k, "city")
 
 
+BREAKDOWN_COLUMNS = ("transaction_id", "customer_id", "category", "spending_type", "transaction_type", "amount_usd",
+                     "currency", "income_level", "gender")
+
+
 def breakdown_share(v: DataFrame) -> DataFrame:
-    """Slice percentages of the breakdown reports, in one long table."""
+    """Slice percentages of the breakdown reports, in one long table.
+
+    Reads the view five times (BREAKDOWN_COLUMNS of it), so pass a stored one.
+    """
     parts = {
         "expense_by_category": expense_by(v, "category").select(
             F.col("category").alias("value"), F.col("usd").alias("measure")),

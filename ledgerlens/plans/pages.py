@@ -1,8 +1,8 @@
 """Dashboard pages: each page's reports under one filter, as one long table.
 
-A page is the union of its sections. Every section reads the same filtered
-view; within one query Spark reuses the view's shuffles across sections, so
-the cleaning and the customer join run once per page.
+A page is the union of its sections, and each section reads the view. Pass a
+stored view: over a lazy one, every section would clean and join the raw rows
+again. The constants below name the view columns that each page needs.
 
 Columns: section, key (the group value or figure name), measure (dollars or
 a count), pct (a share or rate), label (display text), position (rank where
@@ -22,6 +22,16 @@ from ..operators.model import apply_filters
 from ..rules import Segment
 from ..schemas import TOTAL
 
+SIDEBAR_COLUMNS = ("date", "year", "customer_id", "city", "income_level")
+OVERVIEW_COLUMNS = ("month", "spending_type", "transaction_type", "amount_usd", "is_anomaly", "category", "city",
+                    "income_level", "customer_id")
+SPENDING_COLUMNS = ("transaction_id", "category", "sub_category", "spending_type", "transaction_type", "amount_usd",
+                    "payment_method")
+CUSTOMERS_COLUMNS = ("customer_id", "city", "occupation", "income_level", "gender", "transaction_type", "amount_usd")
+SAVINGS_COLUMNS = ("month", "spending_type", "sub_category", "income_level", "amount_usd")
+QUALITY_COLUMNS = ("transaction_id", "customer_id", "date", "amount", "currency", "amount_usd", "category",
+                   "sub_category", "spending_type", "transaction_type", "payment_method", "is_anomaly")
+
 
 def section(df: DataFrame, name: str, key, measure=None, pct=None, label=None, position=None) -> DataFrame:
     def c(x, cast):

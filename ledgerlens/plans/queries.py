@@ -194,6 +194,17 @@ def _view(spark, folder) -> DataFrame:
     return view_of(_raw(spark, folder))
 
 
+def _stored_view(spark, folder, columns) -> DataFrame:
+    """Some of the view's columns, written once and read back.
+
+    Reports with several sections read this table, so the raw rows are cleaned
+    and joined once, not once per section.
+    """
+    path = run_folder(spark, "view")
+    _view(spark, folder).select(*columns).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def date_bounds(spark, folder):
     return rep.date_bounds(_view(spark, folder))
 
@@ -283,7 +294,7 @@ def top_category_share(spark, folder):
 
 
 def breakdown_share(spark, folder):
-    return rep.breakdown_share(_view(spark, folder))
+    return rep.breakdown_share(_stored_view(spark, folder, rep.BREAKDOWN_COLUMNS))
 
 
 def top_categories(spark, folder):
@@ -485,24 +496,24 @@ def scan_jdbc(spark, folder, ranges: int = 4):
 # ---- dashboard pages ---------------------------------------------------------------
 
 def sidebar_page(spark, folder):
-    return pages.sidebar_page(_view(spark, folder))
+    return pages.sidebar_page(_stored_view(spark, folder, pages.SIDEBAR_COLUMNS))
 
 
 def overview_page(spark, folder):
-    return pages.overview_page(_view(spark, folder))
+    return pages.overview_page(_stored_view(spark, folder, pages.OVERVIEW_COLUMNS))
 
 
 def spending_page(spark, folder):
-    return pages.spending_page(_view(spark, folder))
+    return pages.spending_page(_stored_view(spark, folder, pages.SPENDING_COLUMNS))
 
 
 def customers_page(spark, folder):
-    return pages.customers_page(_view(spark, folder))
+    return pages.customers_page(_stored_view(spark, folder, pages.CUSTOMERS_COLUMNS))
 
 
 def savings_page(spark, folder):
-    return pages.savings_page(_view(spark, folder))
+    return pages.savings_page(_stored_view(spark, folder, pages.SAVINGS_COLUMNS))
 
 
 def quality_page(spark, folder):
-    return pages.quality_page(_view(spark, folder))
+    return pages.quality_page(_stored_view(spark, folder, pages.QUALITY_COLUMNS))
