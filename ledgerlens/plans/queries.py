@@ -19,7 +19,6 @@ from ..operators import faults, model, quality
 from ..operators import reports as rep
 from ..operators import transactions as tx_ops
 from ..operators.common import normalize_text
-from ..operators.merge import merge_resend
 from ..rules import DEFAULT_RULES, Segment
 from ..schemas import FACT_SCHEMA, LOAD_ORDER, RAW_TXN_COLUMNS, RAW_TXN_SCHEMA
 from ..session import run_folder
@@ -31,6 +30,7 @@ from ..sources.warehouse import (
 from . import pages
 from .daily import validated_load
 from .etl import RawInputs, build_tables, load_dimension, run_etl
+from .resend import BucketedFact
 from .tables import RawTables, category_dimension, clean_fact, customer_dimension, view_of
 
 # Filters of the example segment reports.
@@ -432,12 +432,10 @@ def warehouse_append(spark, folder):
 
 def incremental_fact_merge(spark, folder):
     raw = _raw(spark, folder)
-    wh = Warehouse(spark, run_folder(spark, "merge"))
-    cat = category_dimension(raw)
-    wh.write("transactions_cleaned", clean_fact(raw))
-    merged = merge_resend(wh.read("transactions_cleaned"), raw.txn_resend, cat)
-    wh.write("transactions_cleaned", merged)
-    return wh.read("transactions_cleaned")
+    fact = BucketedFact(spark, run_folder(spark, "merge"))
+    fact.load(clean_fact(raw))
+    fact.apply(raw.txn_resend, category_dimension(raw), 1)
+    return fact.read()
 
 
 def warehouse_layout(spark, folder):
