@@ -1,15 +1,24 @@
-"""Passages that repeat within and across documents: found by banded min-hashes of paragraphs."""
+"""Passages that repeat within and across documents.
+
+Whole lines are found by banded min-hashes, passages inside longer lines by runs
+of words that are chosen by their hashes, so that equal passages have equal runs
+wherever they stand.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .components import connected_components
 from .near import key_mapper, verified_links
 from .tables import packed, stored, unpacked
-from .words import SHINGLE_WORDS
+from .words import SHINGLE_WORDS, shingles, slices, words
 
 THRESHOLD = 0.8
 MIN_WORDS = 20
@@ -23,16 +32,52 @@ def tune_bands(threshold: float = THRESHOLD, hashes: int = HASHES, recall: float
     return fitting[-1] if fitting else (hashes, 1)
 
 
+def chosen_runs(hashes: np.ndarray, first: np.ndarray, window: int) -> np.ndarray:
+    """Positions of the smallest hash in every `window` successive ones of a text; `first` has the texts' offsets.
+
+    Two texts that share so many successive hashes share a chosen one.
+    """
+    if len(hashes) < window:
+        return np.zeros(0, np.int64)
+    begin = np.arange(len(hashes) - window + 1)
+    chosen = begin + np.lib.stride_tricks.sliding_window_view(hashes, window).argmin(axis=1)
+    inside = begin + window <= np.repeat(first[1:], np.diff(first))[:len(begin)]
+    return np.unique(chosen[inside])
+
+
+def _line_mapper(bands: int, depth: int, size: int, min_words: int, run: int):
+    """`key_mapper`, with each line's number of words and chosen runs of `run` words (`at`, `runs`) besides."""
+    keys = key_mapper(bands, depth, size, min_words)
+
+    def mapper(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                found = words(part.column(part.num_columns - 1))
+                hashes, first = shingles(found, run)
+                chosen = chosen_runs(hashes, first, min_words - run + 1)
+                ends = np.searchsorted(chosen, first).astype(np.int32)
+                at = chosen - np.repeat(first[:-1], np.diff(ends))
+                lists = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (at.astype(np.int32), hashes[chosen].astype(np.int64))]
+                keyed = pa.Table.from_batches(keys(iter([part]))).combine_chunks().to_batches()[0]
+                yield pa.RecordBatch.from_arrays([*keyed.columns, pa.array(found.counts().astype(np.int32)), *lists], [*keyed.schema.names, "n_words", "at", "runs"])
+    return mapper
+
+
 def repeated_paragraphs(documents: DataFrame, threshold: float = THRESHOLD, min_words: int = MIN_WORDS, size: int = SHINGLE_WORDS) -> DataFrame:
-    """Paragraphs (lines) of documents (doc_id, text) that repeat an earlier one.
+    """Paragraphs (lines) of documents (doc_id, text), and passages inside them, that repeat an earlier one.
 
     Paragraphs with a band of equal min-hashes are compared exactly; those whose
     sets of five-word runs have a Jaccard similarity of at least `threshold` are
     linked, and of every connected group the first (smallest doc_id, then
-    position) stays. All others are returned:
-    (doc_id, row_key, paragraph, kept_doc_id, kept_paragraph), counted from 0.
+    position) stays. All others are returned whole. In the paragraphs that stay,
+    passages that occur word for word in an earlier place are returned too. All of
+    2 * `min_words` words or more are found, except for up to min_words / 2 words
+    at either end; shorter ones may be.
 
-    Paragraphs under `min_words` words are never reported: short lines repeat by
+    Returns (doc_id, row_key, paragraph, first_word, n_words, kept_doc_id,
+    kept_paragraph), counted from 0; the words are those of the paragraph.
+
+    Fewer than `min_words` words are never reported: short lines repeat by
     chance. Null and empty texts have no paragraphs. Input rows equal in doc_id
     and text count as one document. row_key is xxhash64(doc_id, text).
     """
@@ -41,8 +86,11 @@ def repeated_paragraphs(documents: DataFrame, threshold: float = THRESHOLD, min_
     place = F.struct("doc_id", "row_key", "paragraph")
     lines = lines.select(place.alias("owner"), F.xxhash64("text").alias("item"), "text")
     bands, depth = tune_bands(threshold)
-    schema = T.StructType([*lines.schema.fields[:2], T.StructField("keys", T.ArrayType(T.LongType()))])
-    keyed = stored(lines.mapInArrow(key_mapper(bands, depth, size, min_words), schema).where("keys is not null"), "paragraphs")
+    run = max(1, min_words // 2)
+    longs = T.ArrayType(T.LongType())
+    schema = T.StructType([*lines.schema.fields[:2], T.StructField("keys", longs), T.StructField("n_words", T.IntegerType()),
+                           T.StructField("at", T.ArrayType(T.IntegerType())), T.StructField("runs", longs)])
+    keyed = stored(lines.mapInArrow(_line_mapper(bands, depth, size, min_words, run), schema).where("keys is not null"), "paragraphs")
     classes = stored(keyed.groupBy("item").agg(F.min("owner").alias("owner"), F.count("*").alias("copies")), "classes")
     heads = keyed.join(classes.select(F.col("item").alias("i"), F.col("owner").alias("o")), (F.col("item") == F.col("i")) & (F.col("owner").eqNullSafe(F.col("o")))).select("item", "keys")
     links = stored(verified_links(heads, classes, lines, threshold, size).select(F.col("item").alias("a"), F.col("head").alias("b")), "links")
@@ -51,22 +99,48 @@ def repeated_paragraphs(documents: DataFrame, threshold: float = THRESHOLD, min_
     repeated = stored(repeated.select("item", "owner", "copies", "component"), "groups")
     first = repeated.groupBy("component").agg(F.min("owner").alias("kept"), F.sum("copies").alias("n")).where("n > 1").drop("n")
     kept = stored(repeated.join(stored(first, "first"), "component").select("item", "kept"), "kept")
-    return (keyed.select("owner", "item").join(kept, "item").where("owner <> kept")
-            .select("owner.doc_id", "owner.row_key", "owner.paragraph", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.paragraph").alias("kept_paragraph")))
+    whole = (keyed.select("owner", "item", "n_words").join(kept, "item").where("owner <> kept")
+             .select("owner", F.lit(0).alias("first_word"), "n_words", "kept"))
+    left = keyed.select("owner", "item", "at", "runs").join(kept, "item", "left").where("kept is null or owner = kept")
+    inside = _repeated_runs(left.select("owner", F.arrays_zip("at", "runs").alias("runs")), run, min_words)
+    return (whole.unionByName(inside.withColumn("kept", F.struct("kept.doc_id", "kept.row_key", "kept.paragraph")))
+            .select("owner.doc_id", "owner.row_key", "owner.paragraph", "first_word", "n_words", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.paragraph").alias("kept_paragraph")))
+
+
+def _repeated_runs(lines: DataFrame, run: int, min_words: int) -> DataFrame:
+    """(owner, first_word, n_words, kept): overlapping runs of `run` words that all occur earlier, joined to passages."""
+    runs = stored(lines.select("owner", F.explode("runs").alias("r")).select("owner", F.col("r.at").alias("at"), F.col("r.runs").alias("run")), "runs")
+    place = F.struct("owner.doc_id", "owner.row_key", "owner.paragraph", "at")
+    first = stored(runs.groupBy("run").agg(F.min(place).alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n"), "first-runs")
+    again = runs.join(first, "run").where(~place.eqNullSafe(F.col("kept"))).select("owner", "at", "kept")
+    order = Window.partitionBy("owner").orderBy("at")
+    apart = F.coalesce(F.col("at") - F.lag("at").over(order) > run, F.lit(True)).cast("int")
+    passages = again.withColumn("apart", apart).withColumn("passage", F.sum("apart").over(order)).groupBy("owner", "passage")
+    found = passages.agg(F.min("at").alias("first_word"), (F.max("at") - F.min("at") + run).alias("n_words"), F.min_by("kept", "at").alias("kept"))
+    return found.where(F.col("n_words") >= min_words).drop("passage")
 
 
 def without_repeats(documents: DataFrame, **options) -> DataFrame:
-    """The documents with their repeated paragraphs cut out of `text`; all rows and columns stay.
+    """The documents with their repeated paragraphs and passages cut out of `text`; all rows and columns stay.
 
     A document left without paragraphs has an empty text. n_chars, where there is
     such a column, follows the new text.
     """
-    gone = repeated_paragraphs(documents, **options).groupBy(F.col("row_key").alias("of")).agg(F.collect_set("paragraph").alias("gone"))
+    span = F.struct("paragraph", "first_word", "n_words")
+    gone = repeated_paragraphs(documents, **options).groupBy(F.col("row_key").alias("of")).agg(F.collect_set(span).alias("gone"))
     rows = packed(documents, key=F.xxhash64("doc_id", "text")).join(stored(gone, "removals"), F.col("key") == F.col("of"), "left")
     text, changed = F.col("row.text"), {}
-    left = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("gone", i)), "\n")
+    lines = F.transform(F.split(text, "\n"), lambda line, i: _cut(line, F.filter("gone", lambda g: g["paragraph"] == i)))
+    left = F.array_join(F.filter(lines, lambda line: line.isNotNull()), "\n")
     changed["text"] = F.when(F.col("gone").isNull(), text).otherwise(left)
     if "n_chars" in documents.columns:
         kind = documents.schema["n_chars"].dataType
         changed["n_chars"] = F.when(F.col("gone").isNull(), F.col("row.n_chars")).otherwise(F.length(left).cast(kind))
     return unpacked(rows, documents.columns, **changed)
+
+
+def _cut(line: Column, spans: Column) -> Column:
+    """The line without the words of some spans; null if none are left."""
+    tokens = F.regexp_extract_all(line, F.lit(r"(?:^[ \t-\r]+)?[^ \t-\r]+[ \t-\r]*"), F.lit(0))
+    kept = F.filter(tokens, lambda _, k: ~F.exists(spans, lambda g: (k >= g["first_word"]) & (k < g["first_word"] + g["n_words"])))
+    return F.when(F.size(spans) == 0, line).when(F.size(kept) > 0, F.array_join(kept, ""))
