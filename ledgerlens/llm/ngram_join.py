@@ -38,11 +38,12 @@ def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD, trees: i
     sequences. Texts at one node of a tree's sorted prefix trie are candidates
     (see `prefix_length`); every candidate pair is then compared exactly.
 
-    Returns (doc_id, text_key, class_id, n_links), one row per input row.
-    class_id is the smallest doc_id among all documents connected by links, and
+    Returns (doc_id, text_key, component, class_id, n_links), one row per input row.
+    component identifies the group of documents connected by links, class_id is
+    the smallest doc_id in it (groups can share one, or have only null ids), and
     n_links the number of other rows with an equal text or a similar one.
     Texts of fewer than five words are compared as a whole. Null or blank texts
-    have no links and their own doc_id as class. Repeated rows count as copies of
+    have no links, no component and their own doc_id as class. Repeated rows count as copies of
     each other. Other columns are ignored.
     """
     rows = documents.select("doc_id", F.xxhash64("text").alias("item"), "text")
@@ -57,9 +58,9 @@ def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD, trees: i
               .select("item", "owner", F.coalesce("component", "item").alias("component"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
     member = stored(member, "members")
     first = stored(member.groupBy("component").agg(F.min("owner").alias("class_id")), "class-ids")
-    named = stored(member.join(first, "component").select("item", "class_id", "n_links"), "named")
+    named = stored(member.join(first, "component").select("item", "component", "class_id", "n_links"), "named")
     return (keyed.select("doc_id", F.when(F.col("keys").isNotNull(), F.col("item")).alias("text_key")).join(named, F.col("text_key") == F.col("item"), "left")
-            .select("doc_id", "text_key", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
+            .select("doc_id", "text_key", "component", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
 
 
 def one_of_each(documents: DataFrame, **options) -> DataFrame:
@@ -67,14 +68,12 @@ def one_of_each(documents: DataFrame, **options) -> DataFrame:
 
     All columns stay. Rows with null or blank text stay, each of them.
     """
-    found = near_duplicates(documents, **options)
-    # The smallest row of a class is its only row with (class_id = doc_id), unless rows repeat.
-    keep = stored(found.where("n_links > 0 and doc_id <=> class_id").groupBy("class_id").agg(F.min("text_key").alias("text_key")), "kept")
-    alone = found.where("n_links = 0 and text_key is not null").select("text_key", F.col("doc_id").alias("class_id"))
-    chosen = stored(alone.unionByName(keep), "chosen")
+    found = near_duplicates(documents, **options).where("text_key is not null")
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("first")
+    chosen = stored(found.groupBy("component").agg(smallest).select(F.col("first.text_key").alias("of"), F.col("first.doc_id").alias("first_id")), "chosen")
     rows = packed(documents, key=F.xxhash64("text"), id=F.col("doc_id"), filled=F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False)))
-    kept = rows.join(chosen.withColumnRenamed("text_key", "of"), (rows["key"] == F.col("of")) & rows["id"].eqNullSafe(F.col("class_id")), "left_semi")
-    # Equal rows of one class are still there together: keep one of them.
+    kept = rows.join(chosen, (F.col("key") == F.col("of")) & F.col("id").eqNullSafe(F.col("first_id")), "left_semi")
+    # Rows equal in id and text are still there together: keep one of them.
     nth = F.row_number().over(Window.partitionBy("key", "id").orderBy("key"))
     kept = kept.withColumn("nth", nth).where("nth = 1").drop("nth")
     return unpacked(kept.unionByName(rows.where("not filled")), documents.columns)

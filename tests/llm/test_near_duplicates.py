@@ -58,6 +58,12 @@ def test_keeps_one_row_of_each_class_and_all_columns(rows, documents):
     assert sorted(r.doc_id for r in kept.collect()) == sorted([*classes, *blank])
 
 
+def test_groups_that_share_an_id_or_have_none_each_keep_a_row(documents, prose):
+    a, b, c, d = (prose(i) for i in range(4))
+    table = documents([(None, a), (None, a), (None, b), (None, b), (1, c), (2, c), (1, d), (3, d)])
+    assert Counter((r.doc_id, r.text) for r in one_of_each(table).collect()) == Counter([(None, a), (None, b), (1, c), (1, d)])
+
+
 def test_empty_table(documents):
     assert near_duplicates(documents([])).count() == 0
     assert one_of_each(documents([])).count() == 0
