@@ -24,8 +24,6 @@ MAGIC = b"\x1f\x8b\x08"
 SPLIT_BYTES = 64 << 20
 BLOCK_BYTES = 1 << 16
 BATCH_BYTES = 4 << 20
-# A record's headers end within so many decoded bytes, or it is not one.
-HEADER_BYTES = 1 << 16
 _LINE = re.compile(rb"([^:\r\n]+):[ \t]*([^\r\n]*)\r\n")
 RECORDS = "record_id string, record_type string, target_uri string, payload_digest string, refers_to string, payload_bytes long, payload binary"
 
@@ -134,7 +132,7 @@ def _more(file, at: int) -> bool:
 
 def _member(file, at: int, held: bytes) -> tuple[tuple[dict[str, str], bytes] | None, int]:
     """Decodes the member at a position: its record and length in the file, or None."""
-    unpack, parts, size, parsed, given = zlib.decompressobj(31), [], 0, None, 0
+    unpack, parts, parsed, given = zlib.decompressobj(31), [], None, 0
     block = held
     while True:
         if not block:
@@ -147,12 +145,11 @@ def _member(file, at: int, held: bytes) -> tuple[tuple[dict[str, str], bytes] |
             parts.append(unpack.decompress(block))
         except zlib.error:
             return None, 0
-        size += len(parts[-1])
         block = b""
         if parsed is None:
             head = b"".join(parts)
-            parsed = parse_record(head[:HEADER_BYTES])
-            if parsed is None and (size >= HEADER_BYTES or unpack.eof or not head.startswith(b"WARC/"[:len(head)])):
+            parsed = parse_record(head)
+            if parsed is None and (unpack.eof or not head.startswith(b"WARC/"[:len(head)])):
                 return None, 0
         if unpack.eof:
             break
