@@ -1,12 +1,10 @@
 """Finds passages of a benchmark in documents, with Spark SQL functions only.
 
-Windows as long as a benchmark item get a 64-bit SimHash. Two fingerprints that
-differ in at most RADIUS bits agree in at least one of RADIUS + 1 blocks, so an
-equality join on the blocks finds every item within the radius. The shared
-weight of five-word shingles then decides.
-
-A window can only reach the similarity if it shares a shingle with an item, so
-fingerprints are computed where such a shingle occurs, aligned to the item.
+A window of a document can only reach the similarity to an item if it shares a
+five-word shingle with it, so windows are taken where such a shingle occurs,
+aligned to the item. It must even share one of the item's rarest shingles, those
+that together weigh more than a copy may lack. An equality join on these finds
+every candidate; the shared weight of all shingles then decides.
 """
 
 from __future__ import annotations
@@ -19,7 +17,6 @@ from pyspark.sql import functions as F
 from .tables import packed, stored, unpacked
 
 THRESHOLD = 0.8
-RADIUS = 11
 SHINGLE_WORDS = 5
 # Shingles of the benchmark that are sent to every executor at a time (about
 # 50 MB); a larger benchmark is searched for in several passes.
@@ -40,25 +37,18 @@ def _shingles(words: str) -> Column:
     return F.slice(F.transform(words, lambda _, i: _shingle(words, i)), 1, F.greatest(F.size(words) - (SHINGLE_WORDS - 1), F.lit(0)))
 
 
-def simhash(words: str) -> Column:
-    """64 bits, each the majority of that bit among the words' hashes."""
-    return F.expr(f"""
-        aggregate(sequence(0, 63), struct(0L AS bits, transform({words}, x -> xxhash64(x)) AS hashes),
-            (s, b) -> struct(
-                s.bits | shiftleft(cast(2 * aggregate(s.hashes, 0, (n, h) -> n + cast(shiftrightunsigned(h, b) & 1L AS int)) > size(s.hashes) AS bigint), b) AS bits,
-                s.hashes AS hashes),
-            s -> s.bits)""")
-
-
-def blocks(fingerprint: str, radius: int = RADIUS) -> Column:
-    """The fingerprint cut into radius + 1 numbered blocks of nearly equal width."""
-    cuts = [64 * k // (radius + 1) for k in range(radius + 2)]
-    return F.array(*[F.struct(F.lit(k).alias("block"), F.shiftrightunsigned(fingerprint, a).bitwiseAND(F.lit((1 << (b - a)) - 1)).alias("bits"))
-                     for k, (a, b) in enumerate(zip(cuts, cuts[1:]))])
+def _rarest(grams: str, threshold: float) -> Column:
+    """The heaviest of an item's shingles, one of which every text with `threshold` of their weight has."""
+    ordered = F.array_sort(F.transform(grams, lambda g: F.struct((-g["weight"]).alias("w"), g["gram"].alias("gram"))))
+    # The margin covers rounding: a shingle too many costs nothing but a comparison.
+    lacking = F.aggregate(grams, F.lit(0.0), lambda s, g: s + g["weight"]) * (1 - threshold) + 1e-6
+    start = F.struct(F.lit(0.0).alias("sum"), F.lit(0).alias("n"))
+    count = F.aggregate(ordered, start, lambda s, g: F.struct((s["sum"] - g["w"]).alias("sum"), (s["n"] + (s["sum"] <= lacking).cast("int")).alias("n")))["n"]
+    return F.array_distinct(F.transform(F.slice(ordered, 1, count), lambda g: g["gram"]))
 
 
 def benchmark_items(benchmark: DataFrame) -> DataFrame:
-    """Items (item_id, text) with their words, fingerprint and weighted shingles.
+    """Items (item_id, text) with their number of words and weighted shingles.
 
     A shingle weighs ln(1 + items / items that hold it): text that many items share says little.
     """
@@ -69,10 +59,10 @@ def benchmark_items(benchmark: DataFrame) -> DataFrame:
               .agg(F.log1p(F.lit(float(count)) / F.count_distinct("item_id")).alias("weight")))
     weighted = (items.select("item_id", "words", F.posexplode("grams").alias("at", "gram")).join(weight, "gram")
                 .groupBy("item_id", "words").agg(F.collect_list(F.struct("at", "gram", "weight")).alias("grams")))
-    return stored(weighted.select("item_id", "words", F.size("words").alias("n"), simhash("words").alias("print"), "grams"), "items")
+    return stored(weighted.select("item_id", F.size("words").alias("n"), "grams"), "items")
 
 
-def contaminated(documents: DataFrame, benchmark: DataFrame, threshold: float = THRESHOLD, radius: int = RADIUS, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+def contaminated(documents: DataFrame, benchmark: DataFrame, threshold: float = THRESHOLD, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """Where documents (doc_id, text) hold at least `threshold` of the weight of a benchmark item.
 
     Returns (doc_id, text_key, item_id, start, n_words, similarity): one row per
@@ -99,11 +89,10 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, threshold: float =
 
     found = stored(reduce(DataFrame.union, map(windows, range(passes))).withColumn("window_key", F.xxhash64("window")), "windows")
     # Windows with the same words are compared once, however many documents hold them.
-    texts_of = stored(found.groupBy("window_key", "n_words").agg(F.min("window").alias("window")).withColumn("print", simhash("window")), "prints")
-    left = texts_of.select("window_key", "n_words", "window", "print", F.explode(blocks("print", radius)).alias("b"))
-    right = items.select("item_id", F.col("n").alias("n_words"), F.col("print").alias("item_print"), "grams", F.explode(blocks("print", radius)).alias("b"))
-    near = (left.join(right, ["n_words", "b"]).where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius)
-            .select("window_key", "n_words", "item_id", "grams", _shingles("window").alias("own")))
+    texts_of = stored(found.groupBy("window_key", "n_words").agg(F.min("window").alias("window")).withColumn("own", _shingles("window")), "window-texts")
+    left = texts_of.select("window_key", "n_words", "own", F.explode(F.array_distinct("own")).alias("gram"))
+    right = items.select("item_id", F.col("n").alias("n_words"), "grams", F.explode(_rarest("grams", threshold)).alias("gram"))
+    near = left.join(right, ["n_words", "gram"])
     whole = F.aggregate("grams", F.lit(0.0), lambda s, g: s + g["weight"])
     shared = F.aggregate("grams", F.lit(0.0), lambda s, g: s + F.when(F.array_contains("own", g["gram"]), g["weight"]).otherwise(0.0))
     alike = near.select("window_key", "n_words", "item_id", (shared / whole).alias("similarity")).where(F.col("similarity") >= threshold).distinct()
