@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from math import exp, lgamma, log
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,10 @@ FALSE_REJECTION = 0.02
 # ... except with this probability over the draw of the labelled documents.
 ERROR = 0.05
 BINS = 1000
+# The order in which cutoffs become stricter, (rule, from, to) in BINS steps: one
+# rule after the other, first as far as hardly any prose reaches, then further.
+PATH = [("symbols", 1000, 50), ("capitals", 1000, 300), ("repeated_lines", 1000, 500), ("long_words", 1000, 200), ("repeated_words", 1000, 150),
+        ("symbols", 50, 20), ("capitals", 300, 150), ("long_words", 200, 130), ("repeated_lines", 500, 350), ("long_words", 130, 115), ("capitals", 150, 50), ("long_words", 115, 0)]
 
 
 def _share(part: str, whole: str) -> Column:
@@ -24,7 +29,7 @@ def _share(part: str, whole: str) -> Column:
 
 
 def rule_levels() -> dict[str, Column]:
-    """Each rule's measure of a defect in BINS steps; a document above the rule's cutoff is rejected."""
+    """Each rule's measure of a defect in BINS steps, as its place on the PATH: how many steps are left when the rule first rejects it, or 0."""
     shares = {
         "symbols": _share("n_symbols", "word_chars"),
         "repeated_lines": _share("n_dup_lines", "n_lines"),
@@ -32,7 +37,13 @@ def rule_levels() -> dict[str, Column]:
         "capitals": _share("n_upper", "n_letters"),
         "long_words": _share("word_chars", "n_words") / 50,
     }
-    return {name: F.ceil(F.least(share, F.lit(1.0)) * BINS).cast("int") for name, share in shares.items()}
+    places: dict[str, list[Column]] = {name: [] for name in shares}
+    left = sum(a - b for _, a, b in PATH)
+    for name, a, b in PATH:
+        level = F.ceil(F.least(shares[name], F.lit(1.0)) * BINS).cast("int")
+        places[name].append(F.when(level > b, F.least(level, F.lit(a)) - a + left))
+        left -= a - b
+    return {name: F.greatest(F.lit(0), *found) for name, found in places.items()}
 
 
 def binomial_tail(k: int, n: int, p: float) -> float:
@@ -41,10 +52,10 @@ def binomial_tail(k: int, n: int, p: float) -> float:
 
 
 def choose_cutoff(good: dict[int, int], bad: dict[int, int], limit: float, error: float) -> int | None:
-    """A rule's cutoff from the levels of good and bad labelled documents, or None if none is safe.
+    """A cutoff from the levels of good and bad labelled documents, or None if none is safe.
 
     Tries ever stricter cutoffs, as long as the exact binomial bound shows that
-    the rule rejects at most `limit` of all good documents; stopping at the first
+    it rejects at most `limit` of all good documents; stopping at the first
     failure needs no correction for the number of cutoffs. Of the safe ones, that
     with the largest surplus of rejected bad over rejected good documents counts,
     and the mildest of equals.
@@ -62,13 +73,29 @@ def choose_cutoff(good: dict[int, int], bad: dict[int, int], limit: float, error
     return cutoff
 
 
+def provable(sizes: list[int], limit: float, error: float) -> tuple[int, float]:
+    """The fewest good documents with which a stratum can have a cutoff, and the error left for each such stratum.
+
+    With fewer, the bound fails even if no good document is rejected; the error
+    is shared only among strata that have enough.
+    """
+    least, part, n = max(sizes, default=0) + 1, error, 0
+    for size, strata in sorted(Counter(sizes).items(), reverse=True):
+        n += strata
+        if (1 - limit) ** size <= error / n:
+            least, part = size, error / n
+    return least, part
+
+
 def quality_rules(documents: DataFrame, labels: DataFrame, stratum: str = "lang", limit: float = FALSE_REJECTION, error: float = ERROR) -> DataFrame:
     """Applies quality rules to documents (doc_id, text and a stratum column), one row per input row.
 
     labels: (doc_id, quality), 1 for good. The labelled documents' measures choose
-    a cutoff for each rule and stratum such that, with probability 1 - `error` for
-    all of them together, the rules reject at most `limit` of the good documents
-    of any stratum. Strata with too few labels get no cutoffs and lose nothing. A
+    how far each stratum goes on the PATH of ever stricter cutoffs such that, with
+    probability 1 - `error` for all strata together, the rules together reject at
+    most `limit` of the good documents of any stratum. This takes some 150 good
+    labels for one stratum and 220 each for four; strata with fewer get no cutoffs
+    and lose nothing. Where good documents break a rule, later rules stay out. A
     doc_id labelled both good and bad is not used; a null stratum is one of its own.
 
     Returns (doc_id, n_words, word_chars, n_symbols, n_dup_lines,
@@ -85,19 +112,17 @@ def quality_rules(documents: DataFrame, labels: DataFrame, stratum: str = "lang"
 
     truth = labels.groupBy("doc_id").agg(F.min("quality").alias("low"), F.max("quality").alias("good")).where("low = good").select("doc_id", "good")
     judged = measures.where("not base_failed").join(stored(truth, "labels"), "doc_id")
-    strata = judged.select("stratum").distinct().count()
-    rule = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("level")) for r in levels])).alias("r")
-    each = judged.select("stratum", "good", rule).groupBy("stratum", "r.rule", "r.level", "good").count()
-    # The bound can't hold with fewer good documents than this, so smaller strata stay out.
-    part, chance = limit / len(levels), error / max(1, strata * len(levels))
-    enough = judged.where("good = 1").groupBy(F.col("stratum").alias("s")).count().where(F.col("count") >= int(log(chance) / log(1 - part))).select("s")
-    counts: dict[tuple[str, str], tuple[dict, dict]] = {}
-    for s, r, level, good, n in each.join(enough, F.col("stratum") == F.col("s"), "left_semi").collect():
-        counts.setdefault((s, r), ({}, {}))[0 if good == 1 else 1][level] = n
-    found = [(s, r, choose_cutoff(good, bad, part, chance)) for (s, r), (good, bad) in counts.items()]
-    cutoffs = documents.sparkSession.createDataFrame([x for x in found if x[2] is not None], "s string, rule string, cutoff int")
-    cutoffs = cutoffs.groupBy("s").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
-    over = F.filter(F.array(*[F.when(F.col(r) > F.col("cutoffs")[r], F.lit(r)) for r in levels]), lambda x: x.isNotNull())
+    sizes = judged.where("good = 1").groupBy(F.col("stratum").alias("s")).count()
+    # No stratum with fewer good documents than this can have a cutoff, so they stay on the executors.
+    sizes = sizes.where(F.col("count") >= int(log(error) / log(1 - limit)))
+    least, chance = provable([n for _, n in sizes.collect()], limit, error)
+    each = judged.select("stratum", "good", F.greatest(*levels).alias("level")).groupBy("stratum", "level", "good").count()
+    counts: dict[str, tuple[dict, dict]] = {}
+    for s, level, good, n in each.join(sizes.where(F.col("count") >= least).select("s"), F.col("stratum") == F.col("s"), "left_semi").collect():
+        counts.setdefault(s, ({}, {}))[0 if good == 1 else 1][level] = n
+    found = [(s, choose_cutoff(good, bad, limit, chance)) for s, (good, bad) in counts.items()]
+    cutoffs = documents.sparkSession.createDataFrame([x for x in found if x[1] is not None], "s string, cutoff int")
+    over = F.filter(F.array(*[F.when(F.col(r) > F.col("cutoff"), F.lit(r)) for r in levels]), lambda x: x.isNotNull())
     return (measures.join(F.broadcast(cutoffs), F.col("stratum") == F.col("s"), "left").withColumn("rejected_by", over)
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                     (~F.col("base_failed") & (F.size("rejected_by") == 0)).alias("kept"), "rejected_by"))
