@@ -1,4 +1,4 @@
-"""Documents whose sets of word n-grams are similar, found with an LSH forest."""
+"""Documents whose sets of word n-grams are similar, found by fixed bands of min-hashes."""
 
 from __future__ import annotations
 
@@ -18,12 +18,12 @@ TARGET_RECALL = 0.9999
 
 
 def prefix_length(threshold: float, trees: int = TREES, longest: int = LONGEST_PREFIX, recall: float = TARGET_RECALL) -> int:
-    """How many leading min-hashes two signatures must share in one of the trees.
+    """How many min-hashes each of the `trees` bands has; candidates share all of them in one band.
 
-    Long shared prefixes give few candidates. The prefix is shortened, one level
-    of the tries at a time, until two texts exactly as similar as the threshold
-    meet in at least one tree with the target probability; more similar texts
-    meet more often.
+    Long bands give few candidates. This is the longest length, up to `longest`, at
+    which two texts exactly as similar as the threshold meet in at least one band
+    with the target probability; more similar texts meet more often. The length
+    follows from the threshold alone and is the same for all texts.
     """
     length = longest
     while length > 1 and 1 - (1 - threshold**length) ** trees < recall:
@@ -34,9 +34,8 @@ def prefix_length(threshold: float, trees: int = TREES, longest: int = LONGEST_P
 def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD, trees: int = TREES, recall: float = TARGET_RECALL, size: int = SHINGLE_WORDS) -> DataFrame:
     """Joins documents (doc_id, text) with a Jaccard similarity of at least `threshold`.
 
-    Each text's distinct runs of five words are summarised by `trees` min-hash
-    sequences. Texts at one node of a tree's sorted prefix trie are candidates
-    (see `prefix_length`); every candidate pair is then compared exactly.
+    Each text's distinct runs of five words are summarised by `trees` bands of
+    min-hashes. Texts with an equal band are candidates (see `prefix_length`); every candidate pair is then compared exactly.
 
     Returns (doc_id, text_key, component, class_id, n_links), one row per input row.
     component identifies the group of documents connected by links, class_id is
@@ -48,7 +47,7 @@ def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD, trees: i
     """
     rows = documents.select("doc_id", F.xxhash64("text").alias("item"), "text")
     schema = T.StructType([*rows.schema.fields[:2], T.StructField("keys", T.ArrayType(T.LongType()))])
-    keyed = stored(rows.mapInArrow(key_mapper(trees, prefix_length(threshold, trees, recall=recall), size), schema), "forest")
+    keyed = stored(rows.mapInArrow(key_mapper(trees, prefix_length(threshold, trees, recall=recall), size), schema), "bands")
     classes = stored(keyed.where("keys is not null").groupBy("item").agg(F.min("doc_id").alias("owner"), F.count("*").alias("copies")), "classes")
     heads = keyed.join(classes.select("item", "owner"), "item").where(F.col("doc_id").eqNullSafe(F.col("owner"))).select("item", "keys")
     links = stored(verified_links(heads, classes, rows.withColumnRenamed("doc_id", "owner"), threshold, size), "links")
