@@ -18,11 +18,12 @@ def main(args: list[str] | None = None) -> None:
     parser.add_argument("command", choices=["load", "daily"])
     for name in ("transactions", "customers", "categories"):
         parser.add_argument(f"--{name}", required=True, help="headered CSV files: a path, folder or pattern")
+    parser.add_argument("--cities", help="CSV files with other spellings of cities (alias, city)")
     parser.add_argument("--warehouse", required=True, help="folder of the warehouse, shared by the cluster")
     parser.add_argument("--export", help="new folder for a CSV export of the cleaned transactions (load only)")
     given = parser.parse_args(args)
     spark = builder(f"ledger-{given.command}").getOrCreate()
-    inputs = RawInputs.from_csv(spark, given.transactions, given.customers, given.categories)
+    inputs = RawInputs.from_csv(spark, given.transactions, given.customers, given.categories, given.cities)
     warehouse = Warehouse(spark, given.warehouse)
     if given.command == "load":
         print(run_etl(spark, inputs, warehouse, given.export).audit)

@@ -7,12 +7,18 @@ Quotes are escaped by doubling them, as spreadsheet tools do.
 
 from __future__ import annotations
 
+import csv
+import re
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..schemas import text_schema
+from .files import first_lines
+
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
 
 
@@ -39,6 +45,38 @@ def read_raw(spark: SparkSession, path, schema: T.StructType, multiline: bool =
     return reader.csv(path)
 
 
+def read_exports(spark: SparkSession, path, columns) -> DataFrame:
+    """Reads headered CSV files by column name, whatever the order of each file's columns.
+
+    Returns the named columns as text; other columns are left out. A file whose
+    header lacks one of them, or names one twice, is an error, except that a file
+    without any content has no rows. Empty fields are null; all other text stays as
+    it is. Each file is read by one task, so exports should come in bounded chunks.
+
+    Only the first line of each file is read to learn its header. Files with equal
+    headers are then read together.
+    """
+    # Spark lists the files, so hidden ones are left out and patterns work as in any read.
+    files = [unquote(f) for f in spark.read.text(path).inputFiles()]
+    layouts: dict[tuple, list] = {}
+    for file, line in zip(files, first_lines(spark, files), strict=True):
+        if line is None:
+            continue
+        header = tuple(next(csv.reader([line.removeprefix("\ufeff")]), ()))
+        wrong = [c for c in columns if header.count(c) != 1]
+        if wrong:
+            raise ValueError(f"{file}: its header should name {', '.join(wrong)} once")
+        layouts.setdefault(header, []).append(re.sub(r"([\\*?\[\]{}])", r"\\\1", file))
+    if not layouts:
+        return spark.createDataFrame([], text_schema(columns))
+    frames = []
+    for header, group in layouts.items():
+        places = text_schema([f"c{i}" for i in range(len(header))])
+        rows = spark.read.schema(places).options(**CSV_OPTIONS, multiLine="true", mode="FAILFAST").csv(group)
+        frames.append(rows.select(*[F.col(f"c{header.index(c)}").alias(c) for c in columns]))
+    return reduce(DataFrame.unionAll, frames)
+
+
 def combine(frames) -> DataFrame:
     """UNION ALL of exports, aligned by column name; a column missing from an
     export is null in its rows. Repeats are kept."""
