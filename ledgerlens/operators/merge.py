@@ -29,15 +29,34 @@ def latest_resent(resend: DataFrame) -> DataFrame:
     return kept.select(*RAW_TXN_COLUMNS)
 
 
+def fact_changes(fact: DataFrame, resend: DataFrame, category_dim: DataFrame,
+                 rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """What `merge_resend` changes in the fact, value by value.
+
+    One row per transaction and column that differs: transaction_id, column_name,
+    change ('added' for a transaction new to the fact, else 'changed'), old_value
+    and new_value as text. Rows that are sent again unchanged give none. Only the
+    re-sent transactions are compared.
+    """
+    new = clean_survivors(latest_resent(resend), category_dim, rules)
+    columns = [c for c in new.columns if c != "transaction_id"]
+    old = fact.select(F.col("transaction_id").alias("_id"), F.struct(*columns).alias("_old"))
+    both = new.join(old, F.col("transaction_id").eqNullSafe(F.col("_id")), "left")
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_old.{c}").cast("string").alias("old_value"), F.col(c).cast("string").alias("new_value")) for c in columns])
+    change = F.when(F.col("_old").isNull(), "added").otherwise("changed").alias("change")
+    return (both.select("transaction_id", change, F.inline(cells)).where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+            .select("transaction_id", "column_name", "change", "old_value", "new_value"))
+
+
 def merge_resend(fact: DataFrame, resend: DataFrame, category_dim: DataFrame,
                  rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The fact with re-sent transactions replaced and new ones added.
 
     Kept re-sent rows are cleaned with the load's rules; rows whose date does
     not parse are not applied. Ids compare null-safe, so the fact stays unique
-    by transaction_id. The batch's ids are broadcast after a size check, so
-    the fact is filtered in place without being shuffled; applying the same
-    batch again gives the same fact.
+    by transaction_id. Spark broadcasts the
+    batch's ids while they are few, so the fact is filtered in place; applying the
+    same batch again gives the same fact.
     """
     cleaned = clean_survivors(latest_resent(resend), category_dim, rules)
     ids = cleaned.select(F.col("transaction_id").alias("_batch_id"))

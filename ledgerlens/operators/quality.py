@@ -12,6 +12,7 @@ from ..rules import DEFAULT_COUNT_RULES, CountRule
 from ..schemas import RAW_CUSTOMER_COLUMNS, RAW_TXN_COLUMNS
 from .categories import normalize_categories
 from .common import consistent_keys
+from .reports import usd_total
 from .transactions import dedupe_transactions
 
 AUDIT_COLUMNS = ("raw_transactions", "customers", "categories", "after_dedupe", "duplicates_removed",
@@ -96,5 +97,26 @@ def dimension_key_check(raw_customers: DataFrame, raw_categories: DataFrame) ->
                                         F.col("sub_category").alias("key_value"), "rows")))
 
 
+def orphan_keys(fact: DataFrame, customers: DataFrame, categories: DataFrame, raw_customers: DataFrame, raw_categories: DataFrame) -> DataFrame:
+    """Customer and category keys of the fact that the dimensions lack, with the transactions and dollars behind each.
+
+    `cause` is 'rejected' where the raw exports do hold the key, so that the load
+    left it out because its records differ, else 'missing'. Keys compare exactly; a
+    null key matches nothing and is listed too. The fact is summed up per key before
+    anything is joined.
+    """
+    found = []
+    for table, key, dimension, raw in (
+            ("customers", "customer_id", customers, raw_customers.select("customer_id")),
+            ("categories", "sub_category", categories, normalize_categories(raw_categories).select("sub_category"))):
+        used = fact.groupBy(F.col(key).alias("key_value")).agg(F.count(F.lit(1)).alias("transactions"), usd_total().alias("usd"))
+        orphans = used.join(dimension.select(F.col(key).alias("known")), F.col("key_value") == F.col("known"), "left_anti")
+        exported = raw.select(F.col(key).alias("exported")).distinct()
+        cause = F.when(F.col("exported").isNotNull(), "rejected").otherwise("missing")
+        found.append(orphans.join(exported, F.col("key_value") == F.col("exported"), "left")
+                     .select(F.lit(table).alias("table_name"), "key_value", cause.alias("cause"), "transactions", "usd"))
+    return reduce(DataFrame.unionByName, found)
+
+
 __all__ = ["AUDIT_COLUMNS", "CountRule", "ValidationError", "check_counts", "dimension_key_check",
-           "etl_audit", "require", "transaction_stage_counts"]
+           "etl_audit", "orphan_keys", "require", "transaction_stage_counts"]

@@ -544,6 +544,73 @@ FROM cust_raw"""
 
 
 # Query name -> check SQL, for every query whose result SQL can state.
+# ---- periods, summary, rejects, keys and insight ------------------------------------------
+
+KPI_PERIOD_CHANGE_SQL = _with(VIEW_CTES.strip() + f""",
+m AS (SELECT month, income, expense, {_RATE} AS savings_rate, anomalies FROM (SELECT month, {_KPI} FROM v GROUP BY month))""", """
+SELECT a.*, CASE WHEN b.income > 0 THEN 100.0 * (a.income::DOUBLE - b.income::DOUBLE) / b.income::DOUBLE END AS income_change_pct,
+       CASE WHEN b.expense > 0 THEN 100.0 * (a.expense::DOUBLE - b.expense::DOUBLE) / b.expense::DOUBLE END AS expense_change_pct,
+       a.savings_rate - b.savings_rate AS savings_rate_change,
+       CASE WHEN b.anomalies > 0 THEN 100.0 * (a.anomalies - b.anomalies) / b.anomalies END AS anomalies_change_pct
+FROM m a LEFT JOIN m b ON strftime((a.month || '-01')::DATE - INTERVAL 1 MONTH, '%Y-%m') = b.month""")
+
+CUSTOMER_MONTHLY_STATEMENT_SQL = _with(VIEW_CTES.strip() + f""",
+m AS (SELECT customer_id, month, count(*) AS transactions, {_KPI},
+             coalesce(sum(amount_usd) FILTER (WHERE spending_type = 'Savings'), 0)::DECIMAL(38,2) AS savings
+      FROM v WHERE customer_id IS NOT NULL GROUP BY customer_id, month)""", f"""
+SELECT a.customer_id, a.month, a.transactions, a.income, a.expense, a.savings, {_RATE} AS savings_rate, a.anomalies,
+       (SELECT sum(b.income - b.expense) FROM m b WHERE b.customer_id = a.customer_id AND b.month <= a.month)::DECIMAL(38,2) AS net_to_date
+FROM m a""")
+
+DASHBOARD_SUMMARY_LOAD_SQL = _with(VIEW_CTES.strip(), "\nUNION ALL\n".join(f"""
+SELECT date, city, income_level, '{name}' AS breakdown, {value} AS value, count(*) AS transactions, count(*) FILTER (WHERE is_anomaly) AS anomalies, {_USD} AS usd,
+       coalesce(sum(amount_usd) FILTER (WHERE transaction_type = 'debit'), 0)::DECIMAL(38,2) AS expense,
+       coalesce(sum(amount_usd) FILTER (WHERE spending_type = 'Income'), 0)::DECIMAL(38,2) AS income,
+       coalesce(sum(amount_usd) FILTER (WHERE spending_type = 'Savings'), 0)::DECIMAL(38,2) AS savings FROM v GROUP BY ALL""" for name, value in (
+    ("all", "'All'"), *((c, c) for c in ("category", "sub_category", "spending_type", "payment_method", "currency", "occupation")))))
+
+LOAD_REJECTS_SQL = f"""
+WITH ranked AS (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY {_RAW_ORDER}) AS rn, {_date3("date")} AS day FROM txn_raw)
+SELECT CASE WHEN rn > 1 THEN 'duplicate' ELSE 'bad_date' END AS reason, transaction_id, customer_id, date, amount, currency, amount_usd, category,
+       sub_category, spending_type, transaction_type, payment_method, notes, source_file FROM ranked WHERE rn > 1 OR day IS NULL"""
+
+ORPHAN_KEYS_SQL = _with(FACT_CTES.strip() + "," + CUSTOMER_DIM_CTES, f"""
+SELECT 'customers' AS table_name, customer_id AS key_value,
+       CASE WHEN customer_id IN (SELECT customer_id FROM cust_raw) THEN 'rejected' ELSE 'missing' END AS cause, count(*) AS transactions, {_USD} AS usd
+FROM fact f WHERE NOT EXISTS (SELECT 1 FROM cust_dim d WHERE d.customer_id = f.customer_id) GROUP BY customer_id
+UNION ALL
+SELECT 'categories', sub_category, CASE WHEN sub_category IN (SELECT sub_category FROM cat_norm) THEN 'rejected' ELSE 'missing' END, count(*), {_USD}
+FROM fact f WHERE NOT EXISTS (SELECT 1 FROM cat_dim d WHERE d.sub_category = f.sub_category) GROUP BY sub_category""")
+
+_PROFILED = ("transaction_id", "customer_id", "date", "amount", "currency", "amount_usd", "category", "sub_category", "spending_type",
+             "transaction_type", "payment_method", "notes")
+_READ = {"date": _date3("date"), "amount": _dec("replace(amount, ',', '')"), "amount_usd": _dec("amount_usd")}
+
+PROFILE_EXPORTS_SQL = f"WITH r AS ({COMBINE_CHUNKS_SQL})" + "\nUNION ALL\n".join(f"""
+SELECT source_file, '{c}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE coalesce(trim({c}, ' '), '') = '') AS missing,
+       count(*) FILTER (WHERE trim({c}, ' ') <> '' AND {_READ.get(c, "''")} IS NULL) AS unreadable, count(DISTINCT {c}) AS distinct_values
+FROM r GROUP BY source_file""" for c in _PROFILED)
+
+UNUSUAL_SPENDING_SQL = _with(FACT_CTES.strip() + """,
+paid AS (SELECT *, median(amount_usd::DECIMAL(20,3)) OVER g AS usual, count(*) OVER g AS payments FROM fact
+         WHERE transaction_type = 'debit' AND amount_usd > 0 WINDOW g AS (PARTITION BY customer_id, sub_category))""", """
+SELECT transaction_id, customer_id, date, sub_category, amount_usd, usual::DOUBLE AS usual_usd, payments FROM paid
+WHERE amount_usd > 10 * round(usual, 3)::DECIMAL(20,3)""")
+
+RESEND_CHANGES_SQL = _with(FACT_CTES.strip() + _resend_chain(), "\nUNION ALL\n".join(f"""
+SELECT r.transaction_id, '{c}' AS column_name, CASE WHEN f.is_anomaly IS NULL THEN 'added' ELSE 'changed' END AS change,
+       f.{c}::VARCHAR AS old_value, r.{c}::VARCHAR AS new_value
+FROM r_fact r LEFT JOIN fact f ON r.transaction_id IS NOT DISTINCT FROM f.transaction_id WHERE f.{c} IS DISTINCT FROM r.{c}""" for c in (
+    "customer_id", "date", "amount", "currency", "amount_usd", "category", "sub_category", "spending_type", "transaction_type",
+    "payment_method", "notes", "is_anomaly")))
+
+WAREHOUSE_CLEANUP_SQL = _with(_COUNTS, "SELECT table_name, row_count, row_count AS stored_rows FROM counts")
+
+LOAD_CSV_EXPORTS_SQL = "WITH " + ", ".join(f"""{table} AS (SELECT {", ".join(f"nullif({c}, '') AS {c}" for c in columns)}{extra} FROM main.{table})"""
+                                           for table, columns, extra in (
+    ("txn_raw", _PROFILED, ", NULL AS source_file"), ("category_raw", ("category", "sub_category", "spending_type"), ""))) + ", " + ETL_CLEAN_LOAD_SQL.removeprefix("WITH ")
+
+
 CHECKS = {
     "normalize_customer_text": NORMALIZE_CUSTOMER_TEXT_SQL,
     "canonicalize_city": CANONICALIZE_CITY_SQL,
@@ -625,4 +692,15 @@ CHECKS = {
     "inject_outliers": INJECT_OUTLIERS_SQL,
     "inject_duplicates": INJECT_DUPLICATES_SQL,
     "assign_weighted": ASSIGN_WEIGHTED_SQL,
+    "kpi_period_change": KPI_PERIOD_CHANGE_SQL,
+    "customer_monthly_statement": CUSTOMER_MONTHLY_STATEMENT_SQL,
+    "dashboard_summary_load": DASHBOARD_SUMMARY_LOAD_SQL,
+    "load_rejects": LOAD_REJECTS_SQL,
+    "orphan_keys": ORPHAN_KEYS_SQL,
+    "profile_exports": PROFILE_EXPORTS_SQL,
+    "unusual_spending": UNUSUAL_SPENDING_SQL,
+    "resend_changes": RESEND_CHANGES_SQL,
+    "warehouse_cleanup": WAREHOUSE_CLEANUP_SQL,
+    "warehouse_restore": ETL_CLEAN_LOAD_SQL,
+    "load_csv_exports": LOAD_CSV_EXPORTS_SQL,
 }

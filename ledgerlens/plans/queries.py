@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 from ..functions.parse import parse_date_mixed, parse_iso_date
 from ..operators import categories as cat_ops
 from ..operators import customers as cust_ops
-from ..operators import faults, model, quality
+from ..operators import faults, insight, model, periods, quality
+from ..operators import merge as merging
+from ..operators import profile as profiles
+from ..operators import rejects as rejecting
 from ..operators import reports as rep
+from ..operators import summary as summaries
 from ..operators import transactions as tx_ops
 from ..operators.common import normalize_text
 from ..rules import DEFAULT_RULES, Segment
@@ -330,6 +334,36 @@ def format_measures(spark, folder):
     return rep.format_measures(rep.kpi_overview(_view(spark, folder)))
 
 
+def kpi_period_change(spark, folder):
+    return periods.kpi_period_change(_view(spark, folder))
+
+
+def customer_monthly_statement(spark, folder):
+    """Writes the statements as a warehouse table and returns it."""
+    wh = Warehouse(spark, run_folder(spark, "statements"))
+    wh.write("customer_monthly_statement", periods.customer_monthly_statement(_view(spark, folder)))
+    return wh.read("customer_monthly_statement")
+
+
+def dashboard_summary_load(spark, folder):
+    """Writes the daily summary as a warehouse table and returns it."""
+    wh = Warehouse(spark, run_folder(spark, "summary"))
+    wh.write("daily_summary", summaries.daily_summary(_view(spark, folder)))
+    return wh.read("daily_summary")
+
+
+def unusual_spending(spark, folder):
+    return insight.unusual_spending(clean_fact(_raw(spark, folder)))
+
+
+def estimate_spending_type(spark, folder):
+    """Writes the estimates as a table of their own, beside the unchanged fact, and returns them."""
+    wh = Warehouse(spark, run_folder(spark, "estimates"))
+    wh.write("transactions_cleaned", clean_fact(_raw(spark, folder)))
+    wh.write("spending_type_estimates", insight.estimate_spending_type(wh.read("transactions_cleaned")))
+    return wh.read("spending_type_estimates")
+
+
 # ---- damage of existing tables ---------------------------------------------------
 
 def inject_nulls(spark, folder):
@@ -379,6 +413,23 @@ def dimension_key_check(spark, folder):
     return quality.dimension_key_check(raw.cust_raw, raw.category_raw)
 
 
+def orphan_keys(spark, folder):
+    raw = _raw(spark, folder)
+    return quality.orphan_keys(clean_fact(raw), customer_dimension(raw), category_dimension(raw), raw.cust_raw, raw.category_raw)
+
+
+def profile_exports(spark, folder):
+    return profiles.profile_exports(combine_chunks(spark, folder))
+
+
+def load_rejects(spark, folder):
+    """Writes the rows that the load leaves out as a warehouse table and returns it."""
+    wh = Warehouse(spark, run_folder(spark, "rejects"))
+    wh.write("transactions_marked", rejecting.with_repeats(_raw(spark, folder).txn_raw))
+    wh.write("transactions_rejected", rejecting.rejected_rows(wh.read("transactions_marked")))
+    return wh.read("transactions_rejected")
+
+
 def etl_audit(spark, folder):
     raw = _raw(spark, folder)
     return quality.etl_audit(raw.txn_raw, raw.cust_raw, raw.category_raw)
@@ -409,6 +460,25 @@ def warehouse_reload(spark, folder):
     return reload_warehouse(tables, wh)
 
 
+def warehouse_cleanup(spark, folder):
+    """Loads one warehouse twice, deletes what the first load left, and counts what is read and what is stored."""
+    wh, _, tables = _loaded(spark, folder, "cleanup")
+    for _ in range(2):
+        reload_warehouse(tables, wh)
+    wh.cleanup(keep_seconds=0)
+    return wh.row_counts().join(wh.stored_rows(), "table_name")
+
+
+def warehouse_restore(spark, folder):
+    """Loads the warehouse, then again from an export without transactions, and returns the fact after undoing that."""
+    wh, inputs, tables = _loaded(spark, folder, "restore")
+    reload_warehouse(tables, wh)
+    inputs.transactions = inputs.transactions.limit(0)
+    reload_warehouse(build_tables(inputs)[0], wh)
+    wh.restore()
+    return wh.read("transactions_cleaned")
+
+
 def warehouse_create(spark, folder):
     """Creates the typed catalog tables (length limits, decimal scales, the
     is_anomaly default) in a new database and loads the cleaned tables into
@@ -438,6 +508,18 @@ def incremental_fact_merge(spark, folder):
     return fact.read()
 
 
+def resend_changes(spark, folder):
+    """Merges the re-export and returns the log of changed values, to which every batch adds its own."""
+    raw, wh = _raw(spark, folder), Warehouse(spark, run_folder(spark, "changes"))
+    categories = category_dimension(raw)
+    wh.write("transactions_cleaned", clean_fact(raw))
+    fact = wh.read("transactions_cleaned")
+    # Both belong to one batch, so both are worked out from the fact as it was before it.
+    wh.write("fact_changes", merging.fact_changes(fact, raw.txn_resend, categories), "append")
+    wh.write("transactions_cleaned", merging.merge_resend(fact, raw.txn_resend, categories))
+    return wh.read("fact_changes")
+
+
 def warehouse_layout(spark, folder):
     path = run_folder(spark, "layout")
     write_clustered(clean_fact(_raw(spark, folder)), path)
