@@ -58,7 +58,11 @@ def merge_resend(fact: DataFrame, resend: DataFrame, category_dim: DataFrame,
     batch's ids while they are few, so the fact is filtered in place; applying the
     same batch again gives the same fact.
     """
-    cleaned = clean_survivors(latest_resent(resend), category_dim, rules)
+    return with_replaced(fact, clean_survivors(latest_resent(resend), category_dim, rules))
+
+
+def with_replaced(fact: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """The fact with the cleaned rows in place of those with the same ids. `cleaned` is read twice."""
     ids = cleaned.select(F.col("transaction_id").alias("_batch_id"))
     untouched = fact.join(ids, fact["transaction_id"].eqNullSafe(F.col("_batch_id")), "left_anti")
     return untouched.unionByName(cleaned)

@@ -692,6 +692,7 @@ CHECKS = {
     "inject_outliers": INJECT_OUTLIERS_SQL,
     "inject_duplicates": INJECT_DUPLICATES_SQL,
     "assign_weighted": ASSIGN_WEIGHTED_SQL,
+    "stream_kpi_overview": KPI_OVERVIEW_SQL,
     "kpi_period_change": KPI_PERIOD_CHANGE_SQL,
     "customer_monthly_statement": CUSTOMER_MONTHLY_STATEMENT_SQL,
     "dashboard_summary_load": DASHBOARD_SUMMARY_LOAD_SQL,

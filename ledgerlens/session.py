@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings for the ETL and report jobs: adaptive execution re-plans joins and
 # coalesces small shuffle partitions at run time, and splits skewed join
@@ -58,6 +58,13 @@ def scale_conf(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES) ->
     }
 
 
+def input_bytes(df: DataFrame) -> int:
+    """The size of the files that a frame is read from; in-memory tables count nothing."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
+    return sum(size for size in sizes if size < 1 << 62)
+
+
 def apply_recommended(spark: SparkSession) -> None:
     """Applies the runtime-settable recommended settings to an existing session."""
     for k, v in RECOMMENDED_CONF.items():

@@ -20,7 +20,8 @@ from ledgerlens.plans.daily import run_daily
 from ledgerlens.schemas import RAW_TXN_COLUMNS
 from ledgerlens.sources.jdbc import view_query
 from ledgerlens.sources.warehouse import Warehouse, write_clustered
-from ledgerlens.streaming.fact_stream import MONTHLY_SCHEMA, FactStream, PartLog, start_fact_stream
+from ledgerlens.streaming.fact_stream import MONTHLY_SCHEMA, FactStream, start_fact_stream
+from ledgerlens.streaming.parts import PartStore
 
 
 def test_amounts_are_rounded_once(spark):
@@ -68,8 +69,8 @@ def test_rewritten_layout_holds_only_the_new_rows(spark, scratch):
 
 
 def test_unreadable_stream_log_is_an_error(spark, scratch):
-    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
-        PartLog(spark, f"{scratch}/nothing").read(MONTHLY_SCHEMA)
+    with pytest.raises(FileNotFoundError):
+        PartStore(spark, f"{scratch}/nothing").read("monthly", MONTHLY_SCHEMA)
 
 
 def _write_csv(path, columns, rows):

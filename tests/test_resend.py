@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from ledgerlens.plans.resend import BucketedFact
+from ledgerlens.plans.resend import FACT, BucketedFact
 
 
 @pytest.fixture
@@ -25,20 +25,21 @@ def amounts(fact):
 
 
 def test_only_touched_buckets_are_rewritten(spark, scratch, categories):
-    source = BucketedFact(spark, f"{scratch}/a", 8)
-    source.parts.ensure()
+    source = BucketedFact(spark, f"{scratch}/a")
+    source.parts.ensure(8)
     source.apply(export(spark, *[(f"t{i}", "1", 1) for i in range(60)]), categories, 1)
-    fact = BucketedFact(spark, f"{scratch}/b", 8)
+    fact = BucketedFact(spark, f"{scratch}/b")
+    fact.parts.ensure(8)
     fact.load(source.read())
-    before = set(fact.parts.paths())
+    before = set(fact.parts.paths(FACT))
     fact.apply(export(spark, ("t7", "5", 2)), categories, 1)
-    assert len(before) == 8 and len(before - set(fact.parts.paths())) == 1
+    assert len(before) == 8 and len(before - set(fact.parts.paths(FACT))) == 1
     assert amounts(fact) == {f"t{i}": Decimal(5 if i == 7 else 1) for i in range(60)}
 
 
 def test_latest_export_wins_and_ties_have_one_result(spark, scratch, categories):
-    fact = BucketedFact(spark, f"{scratch}/c", 4)
-    fact.parts.ensure()
+    fact = BucketedFact(spark, f"{scratch}/c")
+    fact.parts.ensure(4)
     fact.apply(export(spark, ("a", "9", 1), ("a", "3", 3), ("a", "1", 2), ("b", "7", 1), ("b", "5", 1), ("c", "undated", 1), (None, "2", 1)), categories, 1)
     expected = {"a": Decimal(3), "b": Decimal(5), None: Decimal(2)}
     assert amounts(fact) == expected
@@ -47,3 +48,19 @@ def test_latest_export_wins_and_ties_have_one_result(spark, scratch, categories)
         assert amounts(fact) == expected | {"a": Decimal(4)}
     fact.apply(export(spark, ("a", "4", 5)).limit(0), categories, 3)
     assert amounts(fact) == expected | {"a": Decimal(4)}
+
+
+def test_a_larger_fact_gets_more_buckets(spark, scratch, categories):
+    made = BucketedFact(spark, f"{scratch}/made")
+    made.parts.ensure(1)
+    made.apply(export(spark, *[(f"t{i}", "1", 1) for i in range(40)]), categories, 1)
+    buckets = []
+    for size in (1 << 30, 100):
+        fact = BucketedFact(spark, f"{scratch}/size-{size}")
+        fact.load(made.read(), bucket_bytes=size)
+        # The number is stored with the table, so later runs use it too.
+        again = BucketedFact(spark, f"{scratch}/size-{size}")
+        again.apply(export(spark, ("t7", "5", 2)), categories, 1)
+        assert amounts(again) == {f"t{i}": Decimal(5 if i == 7 else 1) for i in range(40)}
+        buckets.append(again.parts.buckets)
+    assert buckets[0] == 16 < buckets[1]
