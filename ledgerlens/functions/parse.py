@@ -38,12 +38,19 @@ def parse_decimal(c, precision: int = 15, scale: int = 2) -> Column:
 
 
 def parse_int_truncated(c) -> Column:
-    """Reads a numeral and truncates it toward zero to an integer; '25.0' is 25."""
+    """Reads a numeral and truncates it toward zero to an integer; '25.0' is 25, '1.49e1' is 14.
+
+    The decimal point is moved in the text, so no digit is ever rounded.
+    """
     t = F.trim(col_of(c), F.lit(" \t\r\n"))
-    digits = F.regexp_extract(t, r"^[+-]?[0-9]*", 0)
-    whole = F.when(digits.rlike("[0-9]"), digits).otherwise(F.lit("0")).try_cast("int")
-    exponent = t.try_cast("decimal(38,10)").try_cast("int")
-    return F.when(t.rlike(NUMERAL), F.when(t.rlike("[eE]"), exponent).otherwise(whole))
+
+    def part(group: int) -> Column:
+        return F.regexp_extract(t, r"^([+-]?)([0-9]*)\.?([0-9]*)[eE]?([+-]?[0-9]*)$", group)
+    digits = F.concat(part(2), part(3))
+    point = F.length(part(2)) + F.when(part(4) == "", 0).otherwise(part(4).try_cast("long"))
+    # Eleven zeros more than there are digits are too many for an integer anyway.
+    whole = F.rpad(digits, F.least(point, F.length(digits) + 11).cast("int"), F.lit("0"))
+    return F.when(t.rlike(NUMERAL) & (point <= 0), 0).when(t.rlike(NUMERAL), F.concat(part(1), whole).try_cast("int"))
 
 
 def parse_date_mixed(c, readings=DATE_READINGS) -> Column:

@@ -35,7 +35,7 @@ def canonicalize(df: DataFrame, column: str, aliases: DataFrame, out: str | None
 
     A value whose lower case equals a trimmed alias in lower case becomes the
     alias's target; other values, and nulls, pass through. Accents matter.
-    The alias table is a small lookup, broadcast after a size check.
+    Spark broadcasts the alias table while it is small.
     """
     lookup = alias_lookup(aliases, alias_col, target_col)
     joined = df.join(lookup, F.lower(F.col(column)) == F.col("_alias_key"), "left")

@@ -3,8 +3,8 @@
 Every operator draws from a hash of a row key and a salt (see
 `functions.draws`), never from a random generator, so the damaged table does
 not depend on partitioning and rows with the same key get the same damage.
-All operators are narrow projections except `inject_variants`, which
-broadcasts a small lookup after a size check.
+All operators are narrow projections except `inject_variants`, which joins a
+small lookup.
 """
 
 from __future__ import annotations

@@ -94,8 +94,8 @@ def derive_spending_type(tx: DataFrame, category_dim: DataFrame,
     """Replaces the raw spending_type by the category dimension's type for the
     row's sub_category; a miss gives 'Unknown'. The row count never changes.
 
-    The dimension is unique by sub_category and broadcast after a size check,
-    so the fact is not shuffled for this join.
+    The dimension is unique by sub_category; Spark broadcasts it while it is small,
+    and then the fact is not shuffled for this join.
     """
     lookup = category_dim.select(
         F.col("sub_category").alias("_dim_key"), F.col("spending_type").alias("_dim_type")

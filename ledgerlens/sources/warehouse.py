@@ -207,18 +207,19 @@ def create_warehouse(spark: SparkSession, location: str, database: str | None =
                   f"USING parquet LOCATION '{location.rstrip('/')}/{name}'")
 
 
-def write_clustered(fact: DataFrame, path: str, partitions: int | None = None,
-                    cluster_by=("customer_id", "date")) -> None:
-    """Stores the fact split by year, rows within a year clustered by customer
-    and date.
-
-    Range partitioning on (year, customer, date) gives each task a contiguous
-    key range, so a customer holding many rows is spread over several files by
-    date, and each year folder holds files with narrow customer ranges that
-    Parquet statistics can skip. Years that the new rows lack disappear.
+def write_clustered(fact: DataFrame, path: str, partitions: int | None = None, cluster_by=("customer_id", "date"),
+                    within_files=("category", "spending_type"), row_group_bytes: int = 32 * 1024**2) -> None:
+    """Stores the fact split by year, in files by customer and date, sorted by category and spending type inside.
+
+    Range partitioning on (year, customer, date) gives each file a contiguous key
+    range, so a filter on customers or dates skips files; a customer holding many rows
+    is spread over several files by date. The order inside a file lets a filter on
+    category or spending type skip most row groups of every file. Years that the new
+    rows lack disappear.
     """
     df = fact.withColumn("year", F.year("date"))
     keys = ["year", *cluster_by]
     df = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
-    (df.sortWithinPartitions(*keys)
-     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("year").parquet(path))
+    (df.sortWithinPartitions("year", *within_files, *cluster_by)
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").option("parquet.block.size", row_group_bytes)
+     .partitionBy("year").parquet(path))
