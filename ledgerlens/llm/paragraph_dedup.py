@@ -1,8 +1,8 @@
 """Passages that repeat within and across documents.
 
-Whole lines are found by banded min-hashes, passages inside longer lines by runs
-of words that are chosen by their hashes, so that equal passages have equal runs
-wherever they stand.
+Whole lines are found by banded min-hashes, other passages by runs of words that
+are chosen by their hashes, so that equal passages have equal runs wherever they
+stand and wherever their lines break.
 """
 
 from __future__ import annotations
@@ -21,7 +21,9 @@ from .tables import packed, stored, unpacked
 from .words import SHINGLE_WORDS, shingles, slices, words
 
 THRESHOLD = 0.8
-MIN_WORDS = 20
+MIN_WORDS = 50
+# Runs of so many words stand for passages; of so many successive ones, one is chosen.
+RUN_WORDS, WINDOW = 10, 11
 HASHES = 30
 TARGET_RECALL = 0.999
 
@@ -45,52 +47,69 @@ def chosen_runs(hashes: np.ndarray, first: np.ndarray, window: int) -> np.ndarra
     return np.unique(chosen[inside])
 
 
-def _line_mapper(bands: int, depth: int, size: int, min_words: int, run: int):
-    """`key_mapper`, with each line's number of words and chosen runs of `run` words (`at`, `runs`) besides."""
+def _line_mapper(bands: int, depth: int, size: int, min_words: int):
+    """`key_mapper`, with each line's number of words besides."""
     keys = key_mapper(bands, depth, size, min_words)
 
     def mapper(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                found = words(part.column(part.num_columns - 1))
-                hashes, first = shingles(found, run)
-                chosen = chosen_runs(hashes, first, min_words - run + 1)
-                ends = np.searchsorted(chosen, first).astype(np.int32)
-                at = chosen - np.repeat(first[:-1], np.diff(ends))
-                lists = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (at.astype(np.int32), hashes[chosen].astype(np.int64))]
                 keyed = pa.Table.from_batches(keys(iter([part]))).combine_chunks().to_batches()[0]
-                yield pa.RecordBatch.from_arrays([*keyed.columns, pa.array(found.counts().astype(np.int32)), *lists], [*keyed.schema.names, "n_words", "at", "runs"])
+                counts = words(part.column(part.num_columns - 1)).counts().astype(np.int32)
+                yield pa.RecordBatch.from_arrays([*keyed.columns, pa.array(counts)], [*keyed.schema.names, "n_words"])
     return mapper
 
 
+def _run_mapper(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replaces a last column `text` by the first word of each line (`lines`) and the text's chosen runs (`at`, `line`, `runs`)."""
+    for batch in batches:
+        for part in slices(batch):
+            found = words(part.column(part.num_columns - 1))
+            hashes, first = shingles(found, RUN_WORDS)
+            chosen = chosen_runs(hashes, first, WINDOW)
+            ends = np.searchsorted(chosen, first).astype(np.int32)
+            at = chosen - np.repeat(first[:-1], np.diff(ends))
+            # Lines are numbered through all texts of the slice; every text begins a new one.
+            breaks = np.flatnonzero(found.data == 10)
+            line_ends = np.searchsorted(breaks, found.bounds) + np.arange(len(found.bounds))
+            of_word = np.searchsorted(breaks, found.start) + np.repeat(np.arange(part.num_rows), found.counts())
+            begins = np.searchsorted(of_word, np.arange(line_ends[-1])) - np.repeat(found.first[:-1], np.diff(line_ends))
+            line = of_word[np.repeat(found.first[:-1], np.diff(ends)) + at] - np.repeat(line_ends[:-1], np.diff(ends))
+            lists = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (at.astype(np.int32), line.astype(np.int32), hashes[chosen].astype(np.int64))]
+            lines = pa.ListArray.from_arrays(line_ends.astype(np.int32), pa.array(begins.astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], lines, *lists], [*part.schema.names[:-1], "lines", "at", "line", "runs"])
+
+
 def repeated_paragraphs(documents: DataFrame, threshold: float = THRESHOLD, min_words: int = MIN_WORDS, size: int = SHINGLE_WORDS) -> DataFrame:
-    """Paragraphs (lines) of documents (doc_id, text), and passages inside them, that repeat an earlier one.
+    """Paragraphs (lines) of documents (doc_id, text), and passages wherever lines break, that repeat an earlier one.
 
     Paragraphs with a band of equal min-hashes are compared exactly; those whose
     sets of five-word runs have a Jaccard similarity of at least `threshold` are
     linked, and of every connected group the first (smallest doc_id, then
     position) stays. All others are returned whole. In the paragraphs that stay,
-    passages that occur word for word in an earlier place are returned too. All of
-    2 * `min_words` words or more are found, except for up to min_words / 2 words
-    at either end; shorter ones may be.
+    passages that occur word for word in an earlier place are returned too, also
+    where they run over several lines. All of `min_words` words or more are found,
+    except for up to ten words at either end.
 
     Returns (doc_id, row_key, paragraph, first_word, n_words, kept_doc_id,
-    kept_paragraph), counted from 0; the words are those of the paragraph.
-
-    Fewer than `min_words` words are never reported: short lines repeat by
-    chance. Null and empty texts have no paragraphs. Input rows equal in doc_id
-    and text count as one document. row_key is xxhash64(doc_id, text).
+    kept_paragraph), counted from 0; the words are those of the paragraph. A passage
+    over several lines gives a row for each of them.
+
+    Passages of 50 words are long enough to be copies; shorter ones, such as phrases
+    and quotations, repeat in documents that are otherwise their own. Those of less
+    than `min_words` - 20 words are never reported. `min_words` is 30 at least for
+    passages, whatever is given for paragraphs. Null and empty texts have no
+    paragraphs. Input rows equal in doc_id and text count as one document. row_key is
+    xxhash64(doc_id, text).
     """
-    rows = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), F.split("text", "\n").alias("lines"))
-    lines = rows.select("doc_id", "row_key", F.posexplode("lines").alias("paragraph", "text"))
+    rows = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "text")
+    lines = rows.select("doc_id", "row_key", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
     place = F.struct("doc_id", "row_key", "paragraph")
     lines = lines.select(place.alias("owner"), F.xxhash64("text").alias("item"), "text")
     bands, depth = tune_bands(threshold)
-    run = max(1, min_words // 2)
-    longs = T.ArrayType(T.LongType())
-    schema = T.StructType([*lines.schema.fields[:2], T.StructField("keys", longs), T.StructField("n_words", T.IntegerType()),
-                           T.StructField("at", T.ArrayType(T.IntegerType())), T.StructField("runs", longs)])
-    keyed = stored(lines.mapInArrow(_line_mapper(bands, depth, size, min_words, run), schema).where("keys is not null"), "paragraphs")
+    longs, ints = T.ArrayType(T.LongType()), T.ArrayType(T.IntegerType())
+    schema = T.StructType([*lines.schema.fields[:2], T.StructField("keys", longs), T.StructField("n_words", T.IntegerType())])
+    keyed = stored(lines.mapInArrow(_line_mapper(bands, depth, size, min_words), schema).where("keys is not null"), "paragraphs")
     classes = stored(keyed.groupBy("item").agg(F.min("owner").alias("owner"), F.count("*").alias("copies")), "classes")
     heads = keyed.join(classes.select(F.col("item").alias("i"), F.col("owner").alias("o")), (F.col("item") == F.col("i")) & (F.col("owner").eqNullSafe(F.col("o")))).select("item", "keys")
     links = stored(verified_links(heads, classes, lines, threshold, size).select(F.col("item").alias("a"), F.col("head").alias("b")), "links")
@@ -99,25 +118,37 @@ def repeated_paragraphs(documents: DataFrame, threshold: float = THRESHOLD, min_
     repeated = stored(repeated.select("item", "owner", "copies", "component"), "groups")
     first = repeated.groupBy("component").agg(F.min("owner").alias("kept"), F.sum("copies").alias("n")).where("n > 1").drop("n")
     kept = stored(repeated.join(stored(first, "first"), "component").select("item", "kept"), "kept")
-    whole = (keyed.select("owner", "item", "n_words").join(kept, "item").where("owner <> kept")
-             .select("owner", F.lit(0).alias("first_word"), "n_words", "kept"))
-    left = keyed.select("owner", "item", "at", "runs").join(kept, "item", "left").where("kept is null or owner = kept")
-    inside = _repeated_runs(left.select("owner", F.arrays_zip("at", "runs").alias("runs")), run, min_words)
-    return (whole.unionByName(inside.withColumn("kept", F.struct("kept.doc_id", "kept.row_key", "kept.paragraph")))
-            .select("owner.doc_id", "owner.row_key", "owner.paragraph", "first_word", "n_words", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.paragraph").alias("kept_paragraph")))
-
-
-def _repeated_runs(lines: DataFrame, run: int, min_words: int) -> DataFrame:
-    """(owner, first_word, n_words, kept): overlapping runs of `run` words that all occur earlier, joined to passages."""
-    runs = stored(lines.select("owner", F.explode("runs").alias("r")).select("owner", F.col("r.at").alias("at"), F.col("r.runs").alias("run")), "runs")
-    place = F.struct("owner.doc_id", "owner.row_key", "owner.paragraph", "at")
-    first = stored(runs.groupBy("run").agg(F.min(place).alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n"), "first-runs")
-    again = runs.join(first, "run").where(~place.eqNullSafe(F.col("kept"))).select("owner", "at", "kept")
-    order = Window.partitionBy("owner").orderBy("at")
-    apart = F.coalesce(F.col("at") - F.lag("at").over(order) > run, F.lit(True)).cast("int")
-    passages = again.withColumn("apart", apart).withColumn("passage", F.sum("apart").over(order)).groupBy("owner", "passage")
-    found = passages.agg(F.min("at").alias("first_word"), (F.max("at") - F.min("at") + run).alias("n_words"), F.min_by("kept", "at").alias("kept"))
-    return found.where(F.col("n_words") >= min_words).drop("passage")
+    whole = stored(keyed.select("owner", "item", "n_words").join(kept, "item").where("owner <> kept").select("owner", "n_words", "kept"), "whole")
+    schema = T.StructType([*rows.schema.fields[:2], *[T.StructField(name, ints) for name in ("lines", "at", "line")], T.StructField("runs", longs)])
+    runs = stored(rows.distinct().mapInArrow(_run_mapper, schema), "runs")
+    gone = whole.groupBy(F.col("owner.row_key").alias("of")).agg(F.collect_set("owner.paragraph").alias("gone"))
+    inside = _repeated_runs(runs, gone, max(min_words, 3 * RUN_WORDS) - 2 * RUN_WORDS)
+    return (whole.select("owner.doc_id", "owner.row_key", "owner.paragraph", F.lit(0).alias("first_word"), "n_words", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.paragraph").alias("kept_paragraph"))
+            .unionByName(inside))
+
+
+def _repeated_runs(texts: DataFrame, gone: DataFrame, least: int) -> DataFrame:
+    """Chosen runs that all occur earlier, joined to passages and cut at line ends; lines that are gone don't count."""
+    left = texts.join(gone, F.col("row_key") == F.col("of"), "left")
+    run = F.filter(F.arrays_zip("at", "line", "runs"), lambda r: ~F.coalesce(F.array_contains("gone", r["line"]), F.lit(False)))
+    runs = stored(left.select("doc_id", "row_key", F.inline(run)).withColumnRenamed("runs", "run"), "runs-left")
+    # Hashes are counted first, so that places are compared only for the few that repeat.
+    again = stored(runs.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run"), "repeated-runs")
+    places = stored(runs.join(again, "run"), "places")
+    place = F.struct("doc_id", "row_key", "at", "line")
+    first = stored(places.groupBy("run").agg(F.min(place).alias("kept")), "first-runs")
+    later = places.join(first, "run").where(~place.eqNullSafe(F.col("kept"))).select("doc_id", "row_key", "at", "kept")
+    order = Window.partitionBy("row_key").orderBy("at")
+    # Neighbouring chosen runs of one passage are at most a window apart.
+    apart = F.coalesce(F.col("at") - F.lag("at").over(order) > WINDOW, F.lit(True)).cast("int")
+    passages = later.withColumn("apart", apart).withColumn("passage", F.sum("apart").over(order)).groupBy("row_key", "passage")
+    found = passages.agg(F.min("at").alias("begin"), (F.max("at") + RUN_WORDS).alias("end"), F.min_by("kept", "at").alias("kept")).where(F.col("end") - F.col("begin") >= least)
+    lines = stored(found, "passages").join(texts.select("doc_id", "row_key", "lines"), "row_key").select("*", F.posexplode("lines").alias("paragraph", "first"))
+    following = F.coalesce(F.get("lines", F.col("paragraph") + 1), F.col("end"))
+    begin = F.greatest("begin", "first")
+    pieces = lines.select("doc_id", "row_key", "paragraph", (begin - F.col("first")).alias("first_word"), (F.least("end", following) - begin).alias("n_words"),
+                          F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.line").alias("kept_paragraph"))
+    return pieces.where("n_words > 0")
 
 
 def without_repeats(documents: DataFrame, **options) -> DataFrame:

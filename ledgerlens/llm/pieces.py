@@ -27,7 +27,8 @@ from .words import mix, powers, slices
 
 SPACE = "▁"
 SLICE_BYTES = 4 << 20
-DECODED_ROWS = 1000
+# Piece ids that are decoded at a time.
+DECODED_IDS = 1 << 18
 
 
 class Lookup:
@@ -285,8 +286,20 @@ def _encoder(model: bytes) -> Encoder:
     return Encoder(Vocabulary(model))
 
 
-def encode_column(documents: DataFrame, model: bytes, to: str = "token_ids") -> DataFrame:
-    """Adds the piece ids of a column `text` as `to` (array<int>).
+def _few_ids(lists: pa.Array) -> Iterator[tuple[int, int]]:
+    """Row ranges (first, number) of a column of id lists, each of about DECODED_IDS ids."""
+    ends, at = lists.offsets.to_numpy(), 0
+    while at < len(lists):
+        to = max(at + 1, int(np.searchsorted(ends, ends[at] + DECODED_IDS, "right")) - 1)
+        yield at, to - at
+        at = to
+
+
+def encode_column(documents: DataFrame, model: bytes, to: str = "token_ids", restored: str | None = None) -> DataFrame:
+    """Adds the piece ids of a column `text` as `to` (array<int>), in place of a column of that name.
+
+    `restored` may name one more column, which says whether decoding the ids gives the
+    text back. It is found in the same step, so no second encoder is built.
 
     `model` is the content of a SentencePiece model file without text
     normalisation; its spaces-to-marks rule and leading mark are applied. The
@@ -294,7 +307,8 @@ def encode_column(documents: DataFrame, model: bytes, to: str = "token_ids") ->
     one none. Characters outside the vocabulary become byte pieces, or the unknown
     piece where the model has no byte pieces. Other columns and all rows stay.
     """
-    schema = T.StructType([*documents.schema.fields, T.StructField(to, T.ArrayType(T.IntegerType()))])
+    documents = documents.drop(to, *([restored] if restored else []))
+    schema = T.StructType([*documents.schema.fields, T.StructField(to, T.ArrayType(T.IntegerType())), *([T.StructField(restored, T.BooleanType())] if restored else [])])
     column = documents.columns.index("text")
 
     def mapper(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -304,7 +318,11 @@ def encode_column(documents: DataFrame, model: bytes, to: str = "token_ids") ->
                 texts = part.column(column)
                 ids, first = encoder.encode([t or "" for t in texts.to_pylist()])
                 lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(ids), mask=texts.is_null())
-                yield pa.RecordBatch.from_arrays([*part.columns, lists], [*part.schema.names, to])
+                added = [lists]
+                if restored:
+                    same = [pc.equal(encoder.vocabulary.decode(lists.slice(at, n)), texts.slice(at, n).cast(pa.string())) for at, n in _few_ids(lists)]
+                    added.append(pa.concat_arrays(same).fill_null(True))
+                yield pa.RecordBatch.from_arrays([*part.columns, *added], schema.names)
     return documents.mapInArrow(mapper, schema)
 
 
@@ -322,7 +340,7 @@ def decode_column(encoded: DataFrame, model: bytes, ids: str = "token_ids", to:
     def mapper(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _encoder(model).vocabulary
         for batch in batches:
-            for at in range(0, batch.num_rows, DECODED_ROWS):
-                part = batch.slice(at, DECODED_ROWS)
+            for at, n in _few_ids(batch.column(column)):
+                part = batch.slice(at, n)
                 yield pa.RecordBatch.from_arrays([*part.columns, vocabulary.decode(part.column(column))], [*part.schema.names, to])
     return encoded.mapInArrow(mapper, schema)

@@ -24,6 +24,8 @@ MAGIC = b"\x1f\x8b\x08"
 SPLIT_BYTES = 64 << 20
 BLOCK_BYTES = 1 << 16
 BATCH_BYTES = 4 << 20
+# More ranges than this share tasks.
+MOST_TASKS = 20_000
 _LINE = re.compile(rb"([^:\r\n]+):[ \t]*([^\r\n]*)\r\n")
 RECORDS = "record_id string, record_type string, target_uri string, payload_digest string, refers_to string, payload_bytes long, payload binary"
 
@@ -192,4 +194,6 @@ def read_archives(spark: SparkSession, files: DataFrame, split_bytes: int = SPLI
                             rows, held = [], 0
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds, strict=True)], names)
-    return ranges.repartition("path", "start").mapInArrow(read, RECORDS)
+    # With a number of its own, Spark doesn't merge these small rows into one task.
+    tasks = min(ranges.count(), MOST_TASKS) or 1
+    return ranges.repartition(tasks, "path", "start").mapInArrow(read, RECORDS)
