@@ -23,6 +23,8 @@ from .words import SHINGLE_WORDS, band_keys, list_column, min_hashes, shingles,
 # Items of one label compared with each other at a time.
 TILE_ITEMS = 128
 _COLUMNS = 4096
+# Bits that mark the items to compare: 16 MB, whatever their number.
+MARKS = 1 << 27
 
 
 def key_mapper(bands: int, depth: int, size: int = SHINGLE_WORDS, at_least: int = 1):
@@ -131,6 +133,20 @@ def _verifier(threshold: float, size: int):
     return verify
 
 
+def marked(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """The texts whose `item` (a hash) may be among `items`, found without a shuffle of the texts.
+
+    Items are marked in a bitmap of fixed size, which every task gets. Items with the
+    same bit pass too, so this only spares work; a join has to follow.
+    """
+    slot = F.pmod(F.col("item"), F.lit(MARKS))
+    marks = items.groupBy(F.bitmap_bucket_number(slot).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    place = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    found = texts.join(F.broadcast(marks), F.bitmap_bucket_number(slot) == F.col("block"))
+    return found.where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*texts.columns)
+
+
 def verified_links(keys: DataFrame, classes: DataFrame, texts: DataFrame, threshold: float, size: int = SHINGLE_WORDS) -> DataFrame:
     """Links between items whose shingle sets have a Jaccard similarity of at least `threshold`.
 
@@ -151,7 +167,7 @@ def verified_links(keys: DataFrame, classes: DataFrame, texts: DataFrame, thresh
               .withColumn("own", F.pmod(F.xxhash64("item"), "tiles").cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
               .select("item", "owner", "copies", "labels", "label", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
-    source = texts.select(F.col("item").alias("of"), F.col("owner").alias("by"), "text")
+    source = marked(texts, member).select(F.col("item").alias("of"), F.col("owner").alias("by"), "text")
     tiles = (placed.join(source, (F.col("item") == F.col("of")) & F.col("owner").eqNullSafe(F.col("by")))
              .select("label", "low", "high", "own", "item", "copies", "labels", "text")
              .repartition("label", "low", "high").sortWithinPartitions("label", "low", "high"))

@@ -69,10 +69,11 @@ def one_of_each(documents: DataFrame, **options) -> DataFrame:
     """
     found = near_duplicates(documents, **options).where("text_key is not null")
     smallest = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("first")
-    chosen = stored(found.groupBy("component").agg(smallest).select(F.col("first.text_key").alias("of"), F.col("first.doc_id").alias("first_id")), "chosen")
-    rows = packed(documents, key=F.xxhash64("text"), id=F.col("doc_id"), filled=F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False)))
-    kept = rows.join(chosen, (F.col("key") == F.col("of")) & F.col("id").eqNullSafe(F.col("first_id")), "left_semi")
+    # One key for the join and the choice below, so that documents move once.
+    chosen = stored(found.groupBy("component").agg(smallest).select(F.xxhash64("first.text_key", "first.doc_id").alias("of")), "chosen")
+    rows = packed(documents, key=F.xxhash64(F.xxhash64("text"), "doc_id"), filled=F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False)))
+    kept = rows.join(chosen, F.col("key") == F.col("of"), "left_semi")
     # Rows equal in id and text are still there together: keep one of them.
-    nth = F.row_number().over(Window.partitionBy("key", "id").orderBy("key"))
+    nth = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     kept = kept.withColumn("nth", nth).where("nth = 1").drop("nth")
     return unpacked(kept.unionByName(rows.where("not filled")), documents.columns)

@@ -2,8 +2,10 @@ from collections import Counter
 
 import pytest
 from plain import jaccard, shingles
+from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
+from ledgerlens.llm.near import marked
 from ledgerlens.llm.ngram_join import near_duplicates, one_of_each, prefix_length
 
 
@@ -80,3 +82,10 @@ def test_components_of_a_long_chain(spark):
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
     assert found == {**{i: 0 for i in range(1, 201)}, 905: 900}
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_marks_pass_all_items_and_few_others(spark):
+    hashed = spark.range(20_000).select(F.xxhash64("id").alias("item"), F.col("id").alias("text"))
+    passed = {r.text for r in marked(hashed, hashed.where("text % 10 = 0")).collect()}
+    assert set(range(0, 20_000, 10)) <= passed and len(passed) < 2_010
+    assert marked(hashed, hashed.limit(0)).count() == 0
