@@ -120,7 +120,7 @@ def repeated_paragraphs(documents: DataFrame, threshold: float = THRESHOLD, min_
     kept = stored(repeated.join(stored(first, "first"), "component").select("item", "kept"), "kept")
     whole = stored(keyed.select("owner", "item", "n_words").join(kept, "item").where("owner <> kept").select("owner", "n_words", "kept"), "whole")
     schema = T.StructType([*rows.schema.fields[:2], *[T.StructField(name, ints) for name in ("lines", "at", "line")], T.StructField("runs", longs)])
-    runs = stored(rows.distinct().mapInArrow(_run_mapper, schema), "runs")
+    runs = stored(rows.mapInArrow(_run_mapper, schema), "runs")
     gone = whole.groupBy(F.col("owner.row_key").alias("of")).agg(F.collect_set("owner.paragraph").alias("gone"))
     inside = _repeated_runs(runs, gone, max(min_words, 3 * RUN_WORDS) - 2 * RUN_WORDS)
     return (whole.select("owner.doc_id", "owner.row_key", "owner.paragraph", F.lit(0).alias("first_word"), "n_words", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.paragraph").alias("kept_paragraph"))
@@ -148,7 +148,8 @@ def _repeated_runs(texts: DataFrame, gone: DataFrame, least: int) -> DataFrame:
     begin = F.greatest("begin", "first")
     pieces = lines.select("doc_id", "row_key", "paragraph", (begin - F.col("first")).alias("first_word"), (F.least("end", following) - begin).alias("n_words"),
                           F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.line").alias("kept_paragraph"))
-    return pieces.where("n_words > 0")
+    # Input rows equal in doc_id and text have equal places, so their passages are the same rows.
+    return pieces.where("n_words > 0").distinct()
 
 
 def without_repeats(documents: DataFrame, **options) -> DataFrame:
