@@ -214,12 +214,12 @@ def write_clustered(fact: DataFrame, path: str, partitions: int | None = None, c
     Range partitioning on (year, customer, date) gives each file a contiguous key
     range, so a filter on customers or dates skips files; a customer holding many rows
     is spread over several files by date. The order inside a file lets a filter on
-    category or spending type skip most row groups of every file. Years that the new
+    category or spending type, where there are such columns, skip most row groups. Years that the new
     rows lack disappear.
     """
     df = fact.withColumn("year", F.year("date"))
     keys = ["year", *cluster_by]
     df = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
-    (df.sortWithinPartitions("year", *within_files, *cluster_by)
+    (df.sortWithinPartitions("year", *[c for c in within_files if c in fact.columns], *cluster_by)
      .write.mode("overwrite").option("partitionOverwriteMode", "static").option("parquet.block.size", row_group_bytes)
      .partitionBy("year").parquet(path))
