@@ -26,9 +26,9 @@ from sentencepiece import sentencepiece_model_pb2
 from .words import mix, powers, slices
 
 SPACE = "▁"
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 # Piece ids that are decoded at a time.
-DECODED_IDS = 1 << 18
+DECODED_IDS = 1 << 17
 
 
 class Lookup:
@@ -81,7 +81,7 @@ class Vocabulary:
         self.score = np.array([p.score for p in spec.pieces] + [min(p.score for p in spec.pieces) - 10], np.float64)
         codes = [np.frombuffer(self.pieces[i].encode("utf-32-le"), np.uint32).astype(np.uint64) for i in ids]
         self.longest = max(map(len, codes))
-        power = powers(1 << 21)[0]
+        power = powers(self.longest)[0]
         self.lookup = Lookup(mix(np.array([(c * power[:len(c)]).sum() for c in codes], np.uint64)), np.array(ids))
         letters = np.unique(np.concatenate(codes))
         self.letter = np.zeros(0x110000, np.int16 if len(letters) < 32_000 else np.int32)
@@ -165,8 +165,8 @@ class Vocabulary:
         n, size = codes.shape
         outside, start = len(self.pieces), -1
         sums = np.zeros((n, size + 1), np.uint64)
-        np.cumsum(codes.astype(np.uint64) * powers(1 << max(21, size.bit_length()))[0][:size], axis=1, out=sums[:, 1:])
-        inverse = powers(1 << max(21, size.bit_length()))[1]
+        np.cumsum(codes.astype(np.uint64) * powers(size + 1)[0][:size], axis=1, out=sums[:, 1:])
+        inverse = powers(size + 1)[1]
         last, back = np.full((n, size + 1), start), np.zeros((n, size + 1), np.int32)
         total = np.zeros((n, size + 1))
         for end in range(1, size + 1):
@@ -272,7 +272,7 @@ class Encoder:
         begins[bounds[:-1][bounds[:-1] < len(codes)]] = True
         begin = np.flatnonzero(begins)
         size = np.diff(np.append(begin, len(codes)))
-        power, inverse = powers(1 << max(21, len(codes).bit_length()))
+        power, inverse = powers(len(codes))
         key = mix(np.add.reduceat(codes * power[:len(codes)], begin) * inverse[begin])
         distinct, at, word = np.unique(key, return_index=True, return_inverse=True)
         places = self._places(distinct, codes, begin[at], size[at])

@@ -18,6 +18,8 @@ SHINGLE_WORDS = 5
 # Texts are processed in slices of about this many bytes, so that the working
 # arrays stay small whatever the batch size; one longer text is its own slice.
 SLICE_BYTES = 1 << 20
+# Enough for a slice and its separators.
+USUAL_POWERS = SLICE_BYTES + (1 << 16)
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -28,9 +30,7 @@ FOLDED[0x80:0x9F] += 32
 _BASE = 0x9E3779B97F4A7C15
 
 
-@lru_cache(maxsize=4)
-def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The powers 0 to size-1 of an odd base modulo 2^64, and of its inverse."""
+def _tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     def table(base: int) -> np.ndarray:
         out = np.full(size, base, np.uint64)
         out[0] = 1
@@ -38,6 +38,18 @@ def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return table(_BASE), table(pow(_BASE, -1, 1 << 64))
 
 
+_usual_tables = lru_cache(maxsize=1)(_tables)
+
+
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least the powers 0 to size-1 of an odd base modulo 2^64, and of its inverse.
+
+    A worker keeps only the tables that usual slices need; those for one very long
+    text are made anew, so that it doesn't hold their memory for good.
+    """
+    return _usual_tables(USUAL_POWERS) if size <= USUAL_POWERS else _tables(size)
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spreads the bits of 64-bit hashes."""
     h = (h ^ (h >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -62,7 +74,7 @@ class Words:
 
 def run_hashes(data: np.ndarray, counted: np.ndarray, begin: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the counted bytes from each position in `begin` up to the next one."""
-    power, inverse = powers(1 << max(21, int(len(data)).bit_length()))
+    power, inverse = powers(len(data))
     value = (data.astype(np.uint64) + np.uint64(1)) * counted * power[:len(data)]
     return mix(np.add.reduceat(value, begin) * inverse[begin]) if len(begin) else np.zeros(0, np.uint64)
 
