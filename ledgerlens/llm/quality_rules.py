@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import Counter
 from math import exp, lgamma, log
 
@@ -47,8 +48,25 @@ def rule_levels() -> dict[str, Column]:
 
 
 def binomial_tail(k: int, n: int, p: float) -> float:
-    """The probability of at most k hits in n draws that hit with probability p."""
-    return sum(exp(lgamma(n + 1) - lgamma(i + 1) - lgamma(n - i + 1) + i * log(p) + (n - i) * log(1 - p)) for i in range(k + 1))
+    """The probability of at most k hits in n draws that hit with probability p.
+
+    Sums away from the mean, where the terms soon vanish, so that large n take little time.
+    """
+    below = k < n * p
+    i = k if below else k + 1
+    if not 0 <= i <= n:
+        return 0.0 if below else 1.0
+    term, total = exp(lgamma(n + 1) - lgamma(i + 1) - lgamma(n - i + 1) + i * log(p) + (n - i) * log(1 - p)), 0.0
+    while term > total * 1e-17:
+        total += term
+        term *= i * (1 - p) / ((n - i + 1) * p) if below else (n - i) * p / ((i + 1) * (1 - p))
+        i += -1 if below else 1
+    return total if below else 1 - total
+
+
+def allowed_losses(n: int, limit: float, error: float) -> int:
+    """The most of n good documents whose rejection still proves a rate of at most `limit`; -1 if none do."""
+    return bisect_right(range(n + 1), error, key=lambda k: binomial_tail(k, n, limit)) - 1
 
 
 def choose_cutoff(good: dict[int, int], bad: dict[int, int], limit: float, error: float) -> int | None:
@@ -62,10 +80,11 @@ def choose_cutoff(good: dict[int, int], bad: dict[int, int], limit: float, error
     """
     n_good, n_bad = sum(good.values()), sum(bad.values())
     lost = hit = 0
+    allowed = allowed_losses(n_good, limit, error) if n_good else -1
     best, cutoff = 0.0, None
     for level in sorted({*good, *bad}, reverse=True):
         lost, hit = lost + good.get(level, 0), hit + bad.get(level, 0)
-        if not n_good or binomial_tail(lost, n_good, limit) > error:
+        if lost > allowed:
             break
         gain = hit / max(1, n_bad) - lost / n_good
         if gain > best:
