@@ -100,12 +100,13 @@ def train(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENT
                      rows.column("good").to_numpy().astype(bool))
 
 
-def _strength(groups: DataFrame, rate: float) -> float:
+def _strength(groups: DataFrame, above: Column, rate: float) -> float:
     """How many documents the prior of a level counts for, by the method of moments.
 
-    Groups whose rates differ little more than chance explains get a strong prior.
+    `above` is the rate that each group is shrunk towards. Groups that differ from
+    it little more than chance explains get a strong prior.
     """
-    g, noise = groups.agg(F.avg((F.col("good") / F.col("n") - rate) ** 2), F.avg(rate * (1 - rate) / F.col("n"))).first()
+    g, noise = groups.agg(F.avg((F.col("good") / F.col("n") - above) ** 2), F.avg(above * (1 - above) / F.col("n"))).first()
     spread = max((g or 0.0) - (noise or 0.0), 1e-6)
     return min(max(rate * (1 - rate) / spread - 1, 1.0), 1e6)
 
@@ -139,10 +140,11 @@ def judge_quality(documents: DataFrame, labels: DataFrame, host: Column, path: C
     hosts = stored(paths.groupBy("host").agg(F.sum("good").alias("good"), F.sum("n").alias("n")), "hosts")
     total, n = hosts.agg(F.sum("good"), F.sum("n")).first()
     rate = ((total or 0.0) + 1) / ((n or 0) + 2)
-    strong, weak = _strength(hosts, rate), _strength(paths, rate)
+    strong = _strength(hosts, F.lit(rate), rate)
     host_rate = hosts.select("host", ((F.col("good") + strong * rate) / (F.col("n") + strong)).alias("host_rate"))
-    path_rate = (paths.join(stored(host_rate, "host-rates"), "host")
-                 .select(F.col("host").alias("h"), F.col("path").alias("p"), ((F.col("good") + weak * F.col("host_rate")) / (F.col("n") + weak)).alias("site_rate")))
+    placed = stored(paths.join(stored(host_rate, "host-rates"), "host"), "placed-paths")
+    weak = _strength(placed, F.col("host_rate"), rate)
+    path_rate = placed.select(F.col("host").alias("h"), F.col("path").alias("p"), ((F.col("good") + weak * F.col("host_rate")) / (F.col("n") + weak)).alias("site_rate"))
     joined = found.join(stored(path_rate, "path-rates"), (F.col("host") == F.col("h")) & (F.col("path") == F.col("p")))
     score = 1 / (1 + F.exp(-(F.col("evidence") + odds(F.col("site_rate")) - odds(F.lit(rate)))))
     return joined.withColumn("score", score).select("doc_id", "text_key", "host", "path", "evidence", "site_rate", "score", (F.col("score") >= 0.5).alias("kept"))
