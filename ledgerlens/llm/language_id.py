@@ -20,6 +20,8 @@ CODE = 8
 # so many windows of each, spread over its whole text.
 TRAINING_DOCUMENTS = 1500
 TRAINING_WINDOWS = 3
+# Few windows are gone through more often, until so many steps are made.
+LEAST_STEPS = 800
 UNKNOWN = "und"
 
 
@@ -70,7 +72,7 @@ class ByteNetwork:
         values = [self.code, self.filters, self.out, self.base]
         mean, square = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
         step = 0
-        for _ in range(epochs):
+        for _ in range(max(epochs, -(-LEAST_STEPS * batch // len(rows)))):
             order = draw.permutation(len(rows))
             for at in range(0, len(rows), batch):
                 x, y = rows[order[at:at + batch]], language[order[at:at + batch]]
@@ -109,8 +111,13 @@ def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train(documents: DataFrame, most: int = TRAINING_DOCUMENTS) -> ByteNetwork | None:
     """Learns from documents (doc_id, text, lang); None if none has both a lang and a letter."""
     clear = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = stored(clear.select("doc_id", "lang").withColumn("nth", nth).where(F.col("nth") <= most).select(F.col("doc_id").alias("id"), F.col("lang").alias("of")).distinct(), "training-ids")
+    ids = stored(clear.select(F.col("doc_id").alias("id"), F.col("lang").alias("of")).distinct(), "labelled-ids")
+    sizes = ids.groupBy(F.col("of").alias("language")).agg(F.count("*").alias("n"))
+    # Of a large language only ids with small hashes are ranked, about twice as many as are chosen.
+    place = F.xxhash64("id") / F.lit(2.0**64) + 0.5
+    few = ids.join(sizes, F.col("of") == F.col("language")).where(place * F.col("n") < 2 * most + 100)
+    nth = F.row_number().over(Window.partitionBy("of").orderBy(F.xxhash64("id"), "id"))
+    chosen = stored(few.select("id", "of", nth.alias("nth")).where(F.col("nth") <= most).select("id", "of"), "training-ids")
     some = clear.join(F.broadcast(chosen), (F.col("doc_id") == F.col("id")) & (F.col("lang") == F.col("of")))
     rows = some.select("lang", "text").mapInArrow(_samples, "lang string, bytes binary").toArrow()
     if not rows.num_rows:
@@ -124,13 +131,18 @@ def train(documents: DataFrame, most: int = TRAINING_DOCUMENTS) -> ByteNetwork |
 
 
 def identify_languages(documents: DataFrame, network: ByteNetwork | None) -> DataFrame:
-    """Adds `lang_pred` and `score` (0 to 1) to documents with a column `text`; other columns and all rows stay.
+    """Adds `lang_pred` and `score` (0 to 1) to documents with a column `text`.
+
+    They replace columns of these names; all others and all rows stay.
 
     Every part of a text counts: its windows' log probabilities are averaged. The
     score is that average's probability. A text that is null or has no letter is
     `und` with a score of 0, as is every text without a trained network.
     """
-    schema = documents.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("letters")).schema
+    documents = documents.drop("lang_pred", "score")
+    if network is None:
+        return documents.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
+    schema = documents.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
     at = documents.columns.index("text")
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,10 +156,7 @@ def identify_languages(documents: DataFrame, network: ByteNetwork | None) -> Dat
                 mean /= mean.sum(axis=1, keepdims=True)
                 best = mean.argmax(axis=1)
                 found = [pa.array([network.names[k] for k in best], pa.string()), pa.array(mean[np.arange(n), best])]
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *found, part.column(part.num_columns - 1)], schema.names)
+                yield pa.RecordBatch.from_arrays([*part.columns, *found], schema.names)
 
-    letters = documents.withColumn("letters", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
-    if network is None:
-        return documents.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
-    scored = letters.mapInArrow(judged, schema)
-    return scored.withColumns({"lang_pred": F.when(F.col("letters"), F.col("lang_pred")).otherwise(UNKNOWN), "score": F.when(F.col("letters"), F.col("score")).otherwise(0.0)}).drop("letters")
+    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    return documents.mapInArrow(judged, schema).withColumns({"lang_pred": F.when(letters, F.col("lang_pred")).otherwise(UNKNOWN), "score": F.when(letters, F.col("score")).otherwise(0.0)})
