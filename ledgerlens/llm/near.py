@@ -133,8 +133,8 @@ def _verifier(threshold: float, size: int):
     return verify
 
 
-def marked(texts: DataFrame, items: DataFrame) -> DataFrame:
-    """The texts whose `item` (a hash) may be among `items`, found without a shuffle of the texts.
+def with_marks(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """The texts with a boolean `marked`: whether their `item` (a hash) may be among `items`, found without a shuffle of the texts.
 
     Items are marked in a bitmap of fixed size, which every task gets. Items with the
     same bit pass too, so this only spares work; a join has to follow.
@@ -143,8 +143,13 @@ def marked(texts: DataFrame, items: DataFrame) -> DataFrame:
     marks = items.groupBy(F.bitmap_bucket_number(slot).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
     place = F.bitmap_bit_position(slot)
     byte = F.conv(F.hex(F.substring("bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    found = texts.join(F.broadcast(marks), F.bitmap_bucket_number(slot) == F.col("block"))
-    return found.where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*texts.columns)
+    found = texts.join(F.broadcast(marks), F.bitmap_bucket_number(slot) == F.col("block"), "left")
+    return found.select(*texts.columns, F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False)).alias("marked"))
+
+
+def marked(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """The texts whose `item` may be among `items`."""
+    return with_marks(texts, items).where("marked").drop("marked")
 
 
 def verified_links(keys: DataFrame, classes: DataFrame, texts: DataFrame, threshold: float, size: int = SHINGLE_WORDS) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .components import connected_components
-from .near import key_mapper, verified_links
+from .near import key_mapper, verified_links, with_marks
 from .tables import packed, stored, unpacked
 from .words import SHINGLE_WORDS, shingles, slices, words
 
@@ -160,7 +160,10 @@ def without_repeats(documents: DataFrame, **options) -> DataFrame:
     """
     span = F.struct("paragraph", "first_word", "n_words")
     gone = repeated_paragraphs(documents, **options).groupBy(F.col("row_key").alias("of")).agg(F.collect_set(span).alias("gone"))
-    rows = packed(documents, key=F.xxhash64("doc_id", "text")).join(stored(gone, "removals"), F.col("key") == F.col("of"), "left")
+    gone = stored(gone, "removals")
+    # Only rows that may lose something are shuffled for the join.
+    every = with_marks(packed(documents, item=F.xxhash64("doc_id", "text")), gone.select(F.col("of").alias("item")))
+    rows = every.where("marked").join(gone, F.col("item") == F.col("of"), "left")
     text, changed = F.col("row.text"), {}
     lines = F.transform(F.split(text, "\n"), lambda line, i: _cut(line, F.filter("gone", lambda g: g["paragraph"] == i)))
     left = F.array_join(F.filter(lines, lambda line: line.isNotNull()), "\n")
@@ -168,7 +171,7 @@ def without_repeats(documents: DataFrame, **options) -> DataFrame:
     if "n_chars" in documents.columns:
         kind = documents.schema["n_chars"].dataType
         changed["n_chars"] = F.when(F.col("gone").isNull(), F.col("row.n_chars")).otherwise(F.length(left).cast(kind))
-    return unpacked(rows, documents.columns, **changed)
+    return unpacked(every.where("not marked"), documents.columns).unionByName(unpacked(rows, documents.columns, **changed))
 
 
 def _cut(line: Column, spans: Column) -> Column:

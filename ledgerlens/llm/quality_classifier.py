@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .measures import measure
+from .near import with_marks
 from .tables import packed, stored, unpacked
 from .words import FOLDED, Words, run_hashes, slices, words
 
@@ -153,5 +154,8 @@ def judge_quality(documents: DataFrame, labels: DataFrame, host: Column, path: C
 def good_documents(documents: DataFrame, labels: DataFrame, host: Column, path: Column, **options) -> DataFrame:
     """The documents that `judge_quality` keeps, with all their columns."""
     bad = judge_quality(documents, labels, host, path, **options).where("not kept").select("doc_id", F.col("text_key").alias("bad")).distinct()
-    rows = packed(documents, id=F.col("doc_id"), key=F.xxhash64("text"))
-    return unpacked(rows.join(stored(bad, "rejected"), (F.col("key") == F.col("bad")) & F.col("id").eqNullSafe(F.col("doc_id")), "left_anti"), documents.columns)
+    bad = stored(bad, "rejected")
+    # Only rows that may be rejected are shuffled for the join.
+    rows = with_marks(packed(documents, id=F.col("doc_id"), item=F.xxhash64("text")), bad.select(F.col("bad").alias("item")))
+    kept = rows.where("marked").join(bad, (F.col("item") == F.col("bad")) & F.col("id").eqNullSafe(F.col("doc_id")), "left_anti")
+    return unpacked(rows.where("not marked").unionByName(kept), documents.columns)

@@ -5,7 +5,7 @@ from plain import jaccard, shingles
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
-from ledgerlens.llm.near import marked
+from ledgerlens.llm.near import marked, with_marks
 from ledgerlens.llm.ngram_join import near_duplicates, one_of_each, prefix_length
 
 
@@ -89,3 +89,13 @@ def test_marks_pass_all_items_and_few_others(spark):
     passed = {r.text for r in marked(hashed, hashed.where("text % 10 = 0")).collect()}
     assert set(range(0, 20_000, 10)) <= passed and len(passed) < 2_010
     assert marked(hashed, hashed.limit(0)).count() == 0
+
+
+def test_marks_find_items_without_moving_texts(spark):
+    texts = spark.range(-500, 500).select(F.xxhash64("id").alias("item"), "id")
+    found = with_marks(texts, texts.where("id % 10 = 0").select("item"))
+    rows = found.collect()
+    assert len(rows) == 1000 and all(r.marked for r in rows if r.id % 10 == 0)
+    assert sum(r.marked for r in rows) < 110
+    assert "SortMergeJoin" not in found._jdf.queryExecution().toString()
+    assert not any(r.marked for r in with_marks(texts, texts.where("false").select("item")).collect())
