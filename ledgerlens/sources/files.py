@@ -1,9 +1,11 @@
-"""Small files in any file system that Spark can reach, such as the entries of a table's log."""
+"""Single files in any file system that Spark can reach, such as the entries of a table's log."""
 
 from __future__ import annotations
 
+import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from itertools import accumulate
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +22,15 @@ class Folder:
     def _at(self, path: str):
         return self._jvm.org.apache.hadoop.fs.Path(path)
 
+    @property
+    def mounted(self) -> bool:
+        """Whether the folder is an ordinary one, which any program can open."""
+        return self._fs.getUri().getScheme() == "file"
+
+    def local(self, name: str) -> str:
+        """The path of a file in a mounted folder, for programs other than Spark."""
+        return self._fs.makeQualified(self._at(f"{self.path}/{name}")).toUri().getPath()
+
     def names(self) -> dict[str, int]:
         """The names in the folder, with the milliseconds of their last change."""
         folder = self._at(self.path)
@@ -70,3 +81,27 @@ def first_lines(spark: SparkSession, files: list[str], at_once: int = 32) -> lis
             reader.close()
     with ThreadPoolExecutor(at_once) as pool:
         return list(pool.map(first, files))
+
+
+def join_files(spark: SparkSession, files: list[str], target: str, slice_bytes: int = 128 * 1024**2) -> None:
+    """Writes the contents of mounted files one after another into a new one. Each task copies one slice of it."""
+    sizes = [os.path.getsize(f) for f in files]
+    placed = list(zip(files, accumulate(sizes, initial=0), sizes))
+
+    def copy(start: int) -> None:
+        with open(target, "r+b") as out:
+            out.seek(start)
+            for file, begin, size in placed:
+                at, end = max(start, begin), min(start + slice_bytes, begin + size)
+                if at < end:
+                    with open(file, "rb") as piece:
+                        piece.seek(at - begin)
+                        while at < end:
+                            block = piece.read(min(end - at, 1024**2))
+                            if not block:
+                                raise OSError(f"{file} is shorter than before")
+                            at += out.write(block)
+    open(target, "xb").close()
+    slices = range(0, sum(sizes), slice_bytes)
+    if slices:
+        spark.sparkContext.parallelize(slices, len(slices)).foreach(copy)

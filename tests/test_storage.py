@@ -15,7 +15,8 @@ from ledgerlens.plans.etl import RawInputs, build_tables, run_etl
 from ledgerlens.plans.tables import RawTables, category_dimension, clean_fact
 from ledgerlens.rules import CountRule
 from ledgerlens.schemas import RAW_TXN_COLUMNS, RAW_TXN_SCHEMA
-from ledgerlens.sources.csv import combine, file_row_counts, read_raw, write_csv
+from ledgerlens.sources.csv import combine, file_row_counts, read_large, read_raw, write_csv
+from ledgerlens.sources.files import join_files
 from ledgerlens.sources.warehouse import Warehouse, append_warehouse, reload_warehouse, write_clustered
 
 
@@ -80,6 +81,35 @@ def test_csv_round_trip_keeps_text(spark, small, scratch):
     assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
 
 
+def test_one_csv_file_is_written_and_read_in_many_tasks(spark, scratch):
+    # Made-up notes with line breaks, quotes and commas, some longer than a block.
+    notes = ["plain", None, 'a "b", c', "two\nlines", '"\n"\n\n', "cr\rlf\r\nend", " \n ", "id,note", "x\n" * 300, '"' * 7]
+    rows = spark.createDataFrame([(str(i), notes[i % len(notes)], i % 3 == 0) for i in range(500)], "id string, note string, odd boolean").repartition(5)
+    write_csv(rows.limit(3), f"{scratch}/one", single_file=True)
+    write_csv(rows, f"{scratch}/one", single_file=True)
+    assert len([n for n in os.listdir(f"{scratch}/one") if n.endswith(".csv")]) == 1 and os.listdir(scratch) == ["one"]
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        assert spark.read.text(f"{scratch}/one").rdd.getNumPartitions() > 20
+        back = sorted(read_large(spark, f"{scratch}/one", rows.schema).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert back == sorted(rows.collect()) == sorted(read_raw(spark, f"{scratch}/one", rows.schema).collect())
+    with pytest.raises(ValueError, match="header"):
+        read_large(spark, f"{scratch}/one", rows.select("note", "id", "odd").schema)
+
+
+def test_files_are_joined_slice_by_slice(spark, scratch):
+    texts = ["head\n", "", "0123456789" * 5, "z"]
+    for i, text in enumerate(texts):
+        with open(f"{scratch}/{i}", "w") as out:
+            out.write(text)
+    join_files(spark, [f"{scratch}/{i}" for i in range(len(texts))], f"{scratch}/all", slice_bytes=7)
+    with open(f"{scratch}/all") as joined:
+        assert joined.read() == "".join(texts)
+
+
 def test_csv_header_mismatch_raises(spark, scratch):
     spark.createDataFrame([("1", "2")], "b string, a string").write.option("header", "true").csv(f"{scratch}/h")
     with pytest.raises(Exception):
