@@ -94,9 +94,15 @@ def identify_document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_document_licenses(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's licences; sources and their languages are directories."""
+    """Every document's licences; sources and their languages are directories.
+
+    Documents have no file names, so they inherit what others of their source and language state for the whole site.
+    """
     path = F.concat_ws("/", "source", "lang", F.col("doc_id").cast("string"))
-    return scan_licenses(read(spark, folder, "documents").select(F.col("doc_id").alias("file_id"), path.alias("path"), "text")).withColumnRenamed("file_id", "doc_id")
+    # Documents without a source share no site.
+    placed = F.when(F.col("source").isNotNull(), path).alias("path")
+    found = scan_licenses(read(spark, folder, "documents").select(F.struct("doc_id", path.alias("path")).alias("file_id"), placed, "text"))
+    return found.select("file_id.doc_id", "file_id.path", "licenses", "similarity", "inherited_from")
 
 
 def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,6 +54,12 @@ TEMPLATES += [(license, notice.format(name=name, version=version)) for license,
 NOTICE_WORDS = r"(?i)licen[cs]e|permission|redistribut|copyright"
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying)[^/]*$"
 
+# The beginning of a notice that speaks for a whole site, as in "Unless otherwise noted, content on this site is licensed under".
+# Notices for a part of it, such as its source code, begin otherwise.
+SITE_WIDE = (r"(?im)(?:\A\s*|^[ \t]*(?!this\b|our\b))(?:(?:unless|except)\b[^,]*,\s*)?"
+             r"(?:(?:all\s+|any\s+|the\s+)*(?:contents?|texts?|materials?|works?|articles|posts|pages)\s+(?:on|of|in|from)\s+)?"
+             r"(?:this|our)\s+(?:whole\s+|entire\s+)?(?:web\s?)?(?:site|blog|wiki)\s+(?:is|are)\s+(?=licen[cs]ed\b|released\b)")
+
 # What opens a comment or stands before each of its lines.
 COMMENT_MARK = r"""(?im)^[ \t]*(?:/?\*+|//+!?|#+|--+|;+|%+|<!--|["']{3}|rem\b|dnl\b)[ \t]*"""
 # Sentences may run over several lines, but not over an empty one. "v." ends none.
@@ -129,6 +135,12 @@ def _by_notice(notices: DataFrame, matched: DataFrame) -> DataFrame:
     return best.select("notice_key", F.explode("best.licenses").alias("license"), "best.similarity")
 
 
+def _specific(licenses: Column) -> Column:
+    """Sorted licences, where the conditions that all BSD licences share stand for one of them."""
+    bsd = F.when(F.array_contains(licenses, "BSD") & ~F.array_contains(licenses, "BSD-3-Clause"), F.array(F.lit("BSD-2-Clause"))).otherwise(F.array().cast("array<string>"))
+    return F.array_sort(F.array_union(F.array_remove(licenses, "BSD"), bsd))
+
+
 def _line_key(line: Column) -> Column:
     return F.xxhash64(F.lit(False), line)
 
@@ -144,8 +156,9 @@ def scan_licenses(files: DataFrame, threshold: float = THRESHOLD, templates: lis
     largest TF-IDF cosine, from `threshold` on, among those whose version numbers it
     states, and those that its SPDX lines name, with a similarity of 1; `similarity` is
     the largest of a file. A file without a notice of its own inherits those of the
-    licence files in the nearest directory above it that has any; `inherited_from` names
-    that directory ("" is the root). Others have nulls. Null texts and paths have no
+    nearest directory above it that has any; `inherited_from` names that directory ("" is
+    the root). A directory has the notices of its licence files, and those in its other
+    files that speak for the whole site ("content on this site is licensed under"). Others have nulls. Null texts and paths have no
     notices and no directories.
     """
     is_licence = F.coalesce(F.col("path").rlike(LICENCE_FILE), F.lit(False))
@@ -153,6 +166,8 @@ def scan_licenses(files: DataFrame, threshold: float = THRESHOLD, templates: lis
     naming = rows.where(F.col("text").rlike(NOTICE_WORDS) | F.col("is_licence"))
     sentences = F.filter(F.split(F.regexp_replace("text", COMMENT_MARK, ""), SENTENCE_END), lambda x: x.rlike(NOTICE_WORDS))
     found = naming.select("text_key", "is_licence", F.explode(F.when(F.col("is_licence"), F.array("text")).otherwise(sentences)).alias("notice")).where("notice is not null")
+    site_wide = ~F.col("is_licence") & F.col("notice").rlike(SITE_WIDE)
+    found = found.select("text_key", "is_licence", (F.col("is_licence") | site_wide).alias("shared"), F.when(site_wide, F.regexp_replace("notice", SITE_WIDE, "")).otherwise(F.col("notice")).alias("notice"))
     found = stored(found.withColumn("notice_key", F.when(F.col("is_licence"), F.xxhash64("is_licence", "notice")).otherwise(_line_key(F.col("notice")))).distinct(), "notices")
     notices = found.select("notice_key", "is_licence", "notice").distinct()
     lines = notices.where("not is_licence").select(F.explode(F.split("notice", r"\n")).alias("notice")).where(F.col("notice").rlike(NOTICE_WORDS))
@@ -161,19 +176,18 @@ def scan_licenses(files: DataFrame, threshold: float = THRESHOLD, templates: lis
     named = notices.select("notice_key", F.explode(_spdx_ids(F.col("notice"))).alias("license"), F.lit(1.0).alias("similarity"))
     matched = match_notices(spark, short, threshold, templates).unionByName(match_notices(spark, notices.where("is_licence"), threshold, templates, full_texts()))
     matched = _by_notice(notices, stored(matched, "matched")).unionByName(named)
-    licenses = F.collect_set("license")
-    bsd = F.when(F.array_contains(licenses, "BSD") & ~F.array_contains(licenses, "BSD-3-Clause"), F.array(F.lit("BSD-2-Clause"))).otherwise(F.array().cast("array<string>"))
     own = (found.join(stored(matched, "found"), "notice_key").groupBy("text_key")
-           .agg(F.array_sort(F.array_union(F.array_remove(licenses, "BSD"), bsd)).alias("licenses"), F.max("similarity").alias("similarity")))
+           .agg(_specific(F.collect_set("license")).alias("licenses"), F.max("similarity").alias("similarity"),
+                _specific(F.collect_set(F.when(F.col("shared"), F.col("license")))).alias("shared"), F.max(F.when(F.col("shared"), F.col("similarity"))).alias("shared_similarity")))
     own = stored(own, "own")
-    placed = rows.select("file_id", "path", "text_key", "is_licence", F.regexp_replace("path", r"/?[^/]*$", "").alias("directory"))
+    placed = rows.select("file_id", "path", "text_key", F.regexp_replace("path", r"/?[^/]*$", "").alias("directory"))
     placed = placed.join(own, "text_key", "left").drop("text_key")
     return _inherit(placed)
 
 
 def _inherit(files: DataFrame) -> DataFrame:
     """Fills in the licences of the nearest directory above, joined by path."""
-    holders = (files.where("is_licence and licenses is not null").select("directory", F.explode("licenses").alias("license"), "similarity")
+    holders = (files.where("directory is not null and size(shared) > 0").select("directory", F.explode("shared").alias("license"), F.col("shared_similarity").alias("similarity"))
                .groupBy("directory").agg(F.array_sort(F.collect_set("license")).alias("above"), F.max("similarity").alias("above_similarity")))
     holders = stored(holders.withColumnRenamed("directory", "holder"), "holders")
     parts = F.split("directory", "/")

@@ -9,6 +9,7 @@ from plain import WORD
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.decontaminate import contaminated, without_benchmark
+from ledgerlens.llm.jobs import scan_document_licenses
 from ledgerlens.llm.language_id import identify_languages, train
 from ledgerlens.llm.licenses import full_texts, scan_licenses
 from ledgerlens.llm.quality_classifier import good_documents, judge_quality
@@ -171,6 +172,20 @@ def test_whole_licence_files_and_spdx_lines(spark):
     assert [found[k][0] for k in range(200, 204)] == [["Apache-2.0"], ["GPL-2.0", "MIT"], ["Zlib"], ["GPL-3.0"]]
 
 
+def test_documents_inherit_what_is_stated_for_their_whole_site(spark, scratch):
+    rows = [(1, "a", "en", "Home\nUnless otherwise noted, content on this site is licensed under CC BY 4.0.\nRead more"), (2, "a", "en", "some words"), (3, "a", "en", None),
+            (4, "a", "en", "Released under the MIT License."), (5, "a", "de", "some words"), (6, "b", "en", "The source code of this site is released under the MIT License."),
+            (7, "b", "en", "some words"), (8, "c", "en", "Licensed under CC BY 4.0."), (9, "c", "en", "some words"), (10, None, None, "This site is licensed under CC BY-NC 4.0."),
+            (11, None, None, "some words"), (12, "d", None, "This website is released under the MIT License. The pictures are not. Licensed under the Apache License, Version 2.0."), (13, "d", "fr", "some words")]
+    spark.createDataFrame(rows, "doc_id long, source string, lang string, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = {r.doc_id: (r.path, r.licenses, r.inherited_from) for r in scan_document_licenses(spark, scratch).collect()}
+    assert len(found) == len(rows) and found[6][2] is None
+    assert {k: found[k] for k in found if k != 6} == {
+        1: ("a/en/1", ["CC-BY-4.0"], None), 2: ("a/en/2", ["CC-BY-4.0"], "a/en"), 3: ("a/en/3", ["CC-BY-4.0"], "a/en"), 4: ("a/en/4", ["MIT"], None), 5: ("a/de/5", None, None),
+        7: ("b/en/7", None, None), 8: ("c/en/8", ["CC-BY-4.0"], None), 9: ("c/en/9", None, None), 10: ("10", ["CC-BY-NC-4.0"], None), 11: ("11", None, None),
+        12: ("d/12", ["Apache-2.0", "MIT"], None), 13: ("d/fr/13", ["MIT"], "d")}
+
+
 GNU_HEADER = """This {thing} is free software; you can redistribute it and/or
 modify it under the terms of the GNU {name}
 Public License as published by the Free Software Foundation; either
