@@ -11,10 +11,10 @@ from ledgerlens.operators.merge import merge_resend
 from ledgerlens.operators.quality import ValidationError, check_counts, require
 from ledgerlens.plans import queries as q
 from ledgerlens.plans.daily import DAILY_SCHEDULE, run_daily
-from ledgerlens.plans.etl import RawInputs, build_tables, run_etl
+from ledgerlens.plans.etl import RawInputs, build_tables, observed_rows, run_etl
 from ledgerlens.plans.tables import RawTables, category_dimension, clean_fact
 from ledgerlens.rules import CountRule
-from ledgerlens.schemas import RAW_TXN_COLUMNS, RAW_TXN_SCHEMA
+from ledgerlens.schemas import RAW_CATEGORY_COLUMNS, RAW_CUSTOMER_COLUMNS, RAW_TXN_COLUMNS, RAW_TXN_SCHEMA
 from ledgerlens.sources.csv import combine, file_row_counts, read_large, read_raw, write_csv
 from ledgerlens.sources.files import join_files
 from ledgerlens.sources.warehouse import Warehouse, append_warehouse, reload_warehouse, write_clustered
@@ -73,6 +73,34 @@ def test_etl_audit_reconciles(spark, small, scratch):
     assert len(files) == 1
 
 
+def test_a_load_reads_each_export_once(spark, scratch):
+    # Made-up exports; the accumulators count the rows that are read, for whatever purpose.
+    reads = {name: spark.sparkContext.accumulator(0) for name in ("transactions", "customers", "categories")}
+
+    def export(name, columns, rows):
+        def seen(row):
+            reads[name].add(1)
+            return row
+        return spark.createDataFrame(spark.sparkContext.parallelize(rows, 3).map(seen), ", ".join(f"{c} string" for c in columns))
+
+    dated = [("2024-01-01" if c == "date" else None) for c in RAW_TXN_COLUMNS[1:]]
+    inputs = RawInputs(
+        export("transactions", RAW_TXN_COLUMNS, [(i, *dated) for i in ("a", "a", "b", None, None)]),
+        export("customers", RAW_CUSTOMER_COLUMNS, [(i, *[value] * (len(RAW_CUSTOMER_COLUMNS) - 1)) for i, value in (("x", "1"), ("x", "1"), ("y", "1"), ("y", None))]),
+        export("categories", RAW_CATEGORY_COLUMNS, [("rice", "food", "Essential"), ("rice", "food", None)]),
+        spark.createDataFrame([], "alias string, city string"))
+    result = run_etl(spark, inputs, Warehouse(spark, f"{scratch}/wh"))
+    assert {name: count.value for name, count in reads.items()} == {"transactions": 5, "customers": 4, "categories": 2}
+    assert (result.audit["raw_transactions"], result.audit["customers"], result.audit["categories"], result.audit["final_rows"]) == (5, 4, 2, 3)
+    assert result.rejected == {"categories": 1, "customers": 1}
+    assert not inputs.customers.storageLevel.useDisk
+
+
+def test_rows_of_repeated_tasks_are_not_counted_twice(spark):
+    assert observed_rows({"rows": 7, "task_runs": 3, "tasks": 3}, spark.range(5)) == 7
+    assert observed_rows({"rows": 7, "task_runs": 4, "tasks": 3}, spark.range(5)) == 5
+
+
 def test_csv_round_trip_keeps_text(spark, small, scratch):
     raw = RawTables(spark, small).txn_raw.select(*RAW_TXN_COLUMNS)
     write_csv(raw, f"{scratch}/csv")
