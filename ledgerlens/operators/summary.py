@@ -21,9 +21,12 @@ def daily_summary(view: DataFrame) -> DataFrame:
     """Counts and dollar sums per day, city, income level and value of each breakdown.
 
     Every transaction counts once in each breakdown, and in 'all' (value 'All').
-    Null values form groups of their own. The view is read once; its rows are summed
-    within each task before the shuffle, so what moves is about as large as the result.
+    Null values form groups of their own. The view is read once. Its rows are first
+    brought together by month, so that a task sums up the days of a few months and not
+    groups of the whole period; adaptive execution splits a month with many rows. The
+    sums are then shuffled, about as many as the result has rows.
     """
+    view = view.select(*SUMMARY_COLUMNS, "month").hint("rebalance", "month")
     values = F.array(F.struct(F.lit(ALL).alias("breakdown"), F.lit("All").alias("value")),
                      *[F.struct(F.lit(b).alias("breakdown"), F.col(b).alias("value")) for b in BREAKDOWNS])
     usd = F.col("amount_usd")

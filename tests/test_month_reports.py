@@ -5,12 +5,13 @@ from __future__ import annotations
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 from test_report_values import found, view
 
 from ledgerlens.operators import reports as rep
 from ledgerlens.operators.model import apply_filters
 from ledgerlens.operators.periods import customer_monthly_statement, kpi_period_change
-from ledgerlens.operators.summary import daily_summary, summarised, summarised_kpis
+from ledgerlens.operators.summary import BREAKDOWNS, daily_summary, summarised, summarised_kpis
 from ledgerlens.rules import Segment
 
 
@@ -43,3 +44,10 @@ def test_reports_from_the_summary(view, scratch):
 def test_every_breakdown_holds_all_transactions(view, breakdown):
     totals = summarised(daily_summary(view), breakdown).groupBy().sum("transactions", "anomalies", "usd").collect()
     assert [tuple(r) for r in totals] == [(7, 2, D(1675))]
+
+
+def test_repeated_rows_without_any_value_form_groups_of_their_own(view):
+    empty = view.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in view.schema])
+    rows = daily_summary(empty).collect()
+    assert sorted((r["breakdown"], r["value"] or "") for r in rows) == [(b, "All" if b == "all" else "") for b in sorted(("all", *BREAKDOWNS))]
+    assert {(r["date"], r["city"], r["income_level"], r["transactions"], r["usd"]) for r in rows} == {(None, None, None, 7, D(0))}

@@ -5,13 +5,15 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.model import analysis_view
+from ledgerlens.operators.summary import daily_summary
 from ledgerlens.plans import queries as q
-from ledgerlens.plans.tables import RawTables, clean_fact, customer_dimension
+from ledgerlens.plans.tables import RawTables, clean_fact, customer_dimension, view_of
 from ledgerlens.schemas import CUSTOMER_SCHEMA, FACT_SCHEMA
 from ledgerlens.sources.warehouse import create_warehouse
 
@@ -45,6 +47,14 @@ def test_report_plans_have_no_python(spark, small):
         assert "EvalPython" not in plan, name
 
 
+def test_summary_sums_up_one_month_after_another(spark, small):
+    plan = plan_of(daily_summary(spark.createDataFrame([], view_of(RawTables(spark, small)).schema)))
+    spread = re.search(r"\((\d+)\) Exchange\n[^\n]*\nArguments: hashpartitioning\(month#\d+, \d+\), REBALANCE_PARTITIONS_BY_COL", plan)
+    # Rows move before they are repeated for each breakdown, and partial sums after it.
+    assert spread and int(spread[1]) < int(re.search(r"\((\d+)\) Generate", plan)[1])
+    assert re.search(r"hashpartitioning\(date#\d+, city#\d+, income_level#\d+, breakdown#\d+, value#\d+", plan)
+
+
 def test_filters_reach_the_scan(spark, small, scratch):
     clean_fact(RawTables(spark, small)).write.parquet(f"{scratch}/fact")
     stored = spark.read.parquet(f"{scratch}/fact")
