sink_csv_single: read the file back in one scan if no text holds a line break

Symptom: The exported file was read twice, and all its lines were shuffled and sorted, to get its rows back.
Evidence: Fields may hold line breaks, so every line was checked for being inside such a field, even where the export has none.
Fix: While the fact is written, the job notes whether any text holds a line break. If none does, Spark's CSV reader takes the file directly, in many tasks. Otherwise the file is read as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 881 -> 637 s, shuffle 3.78 -> 2.31 GB, spill 0.23 -> 0.00 GB, read 5.13 -> 2.83 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 705 -> 537 MB; at 6 GB of input CPU 3452 -> 2512 s, shuffle 22.85 -> 13.95 GB, spill 5.52 -> 0.00 GB, read 30.79 -> 17.00 GB, longest task 36 -> 24 s, peak JVM execution memory of a task 940 -> 872 MB; with hot keys, at 1 GB of input CPU 755 -> 623 s, shuffle 3.76 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 5.15 -> 2.84 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.parse import parse_date_mixed, parse_iso_date
@@ -26,7 +26,7 @@ from ..operators.common import normalize_text
 from ..rules import DEFAULT_RULES, Segment
 from ..schemas import FACT_SCHEMA, LOAD_ORDER, RAW_TXN_COLUMNS, RAW_TXN_SCHEMA
 from ..session import run_folder
-from ..sources.csv import combine, file_row_counts, read_large, write_csv
+from ..sources.csv import combine, file_row_counts, holds_line_breaks, read_large, write_csv
 from ..sources.jdbc import read_jdbc, view_query, table_row_counts, write_jdbc
 from ..sources.warehouse import (
     Warehouse, append_warehouse, create_warehouse, reload_warehouse, write_clustered,
@@ -535,9 +535,10 @@ def combine_chunks(spark, folder):
 
 
 def sink_csv_single(spark, folder):
-    path = run_folder(spark, "export")
-    write_csv(clean_fact(_raw(spark, folder)), path, single_file=True)
-    return read_large(spark, path, FACT_SCHEMA)
+    path, written = run_folder(spark, "export"), Observation()
+    fact = clean_fact(_raw(spark, folder))
+    write_csv(fact.observe(written, holds_line_breaks(fact).alias("line_breaks")), path, single_file=True)
+    return read_large(spark, path, FACT_SCHEMA, multiline=written.get["line_breaks"])
 
 
 def sink_csv_chunks(spark, folder, rows_per_file: int = 100_000):

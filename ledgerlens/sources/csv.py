@@ -13,7 +13,7 @@ import uuid
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,13 +46,23 @@ def read_raw(spark: SparkSession, path, schema: T.StructType, multiline: bool =
     return reader.csv(path)
 
 
-def read_large(spark: SparkSession, path, schema: T.StructType) -> DataFrame:
+def holds_line_breaks(df: DataFrame) -> Column:
+    """Whether any text of a frame holds a line break, as an aggregate to observe while the frame is written."""
+    texts = [F.col(f"`{f.name}`") for f in df.schema if isinstance(f.dataType, T.StringType)]
+    broken = [F.coalesce(F.contains(text, F.lit(end)), F.lit(False)) for text in texts for end in "\n\r"]
+    return F.coalesce(F.bool_or(reduce(Column.__or__, broken, F.lit(False))), F.lit(False))
+
+
+def read_large(spark: SparkSession, path, schema: T.StructType, multiline: bool = True) -> DataFrame:
     """Reads CSV files written by `write_csv` like `read_raw`, but every file in many tasks.
 
-    Quoted fields may hold line breaks: a line whose quotes are odd in number opens
+    Without `multiline`, no field may hold a line break; the files are then read once
+    and nothing is shuffled. With it, quoted fields may hold them: a line whose quotes are odd in number opens
     or closes such a field. These lines are counted block by block, and the lines
     between an opening and its closing one are put together again.
     """
+    if not multiline:
+        return read_raw(spark, path, schema, multiline=False)
     files = [unquote(f) for f in spark.read.text(path).inputFiles()]
     for file, line in zip(files, first_lines(spark, files), strict=True):
         if line is not None and next(csv.reader([line]), []) != schema.names:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
+from test_plans import plan_of
 
 from ledgerlens.operators.merge import merge_resend
 from ledgerlens.operators.quality import ValidationError, check_counts, require
@@ -128,6 +130,26 @@ def test_one_csv_file_is_written_and_read_in_many_tasks(spark, scratch):
         read_large(spark, f"{scratch}/one", rows.select("note", "id", "odd").schema)
 
 
+@pytest.mark.parametrize(("note", "once"), [('a, "b"', True), ("two\nlines", False), ("carriage\rreturn", False), (None, True)])
+def test_an_export_is_read_back_in_one_scan_unless_texts_hold_line_breaks(spark, small, scratch, note, once):
+    # Made-up notes in one of two transactions; all other texts are empty.
+    raw = [("1", "c", "2024-01-01", *[""] * 8, note, None), (None, "c", "2024-01-02", *[None] * 8, " x ", None)]
+    spark.createDataFrame(raw, RAW_TXN_SCHEMA).write.parquet(f"{scratch}/txn_raw.parquet")
+    RawTables(spark, small).category_raw.write.parquet(f"{scratch}/category_raw.parquet")
+    back = q.sink_csv_single(spark, scratch)
+    fact = clean_fact(RawTables(spark, scratch))
+    expected = fact.select(*[F.when(F.col(f.name) != "", F.col(f.name)).alias(f.name) if f.dataType.typeName() == "string" else f.name for f in fact.schema])
+    assert sorted(back.collect(), key=str) == sorted(expected.collect(), key=str)
+    plan = plan_of(back)
+    assert len(re.findall(r"^\(\d+\) Scan", plan, re.M)) == 1 and "Exchange" not in plan if once else "Exchange" in plan
+
+
+def test_an_export_without_rows_is_read_back(spark, small, scratch):
+    spark.createDataFrame([], RAW_TXN_SCHEMA).write.parquet(f"{scratch}/txn_raw.parquet")
+    RawTables(spark, small).category_raw.write.parquet(f"{scratch}/category_raw.parquet")
+    assert q.sink_csv_single(spark, scratch).collect() == []
+
+
 def test_files_are_joined_slice_by_slice(spark, scratch):
     texts = ["head\n", "", "0123456789" * 5, "z"]
     for i, text in enumerate(texts):
