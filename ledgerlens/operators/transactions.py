@@ -153,8 +153,16 @@ def clean_rows(raw: DataFrame, category_dim: DataFrame, rules: CleaningRules = D
 
 
 def clean_transactions(raw: DataFrame, category_dim: DataFrame,
-                       rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """The whole transaction cleaning: dedupe, then `clean_survivors`."""
-    raw = raw.select(*RAW_TXN_COLUMNS)
-    return clean_survivors(dedupe_transactions(raw), category_dim, rules)
+                       rules: CleaningRules = DEFAULT_RULES, notes: bool = True) -> DataFrame:
+    """The whole transaction cleaning: dedupe, then `clean_survivors`.
 
+    Without `notes`, that column holds only its default, and the notes and source files
+    are neither read nor sorted. They come last in the order of copies, so they never
+    decide between copies that differ in any other column.
+    """
+    raw = raw.select(*RAW_TXN_COLUMNS)
+    if notes:
+        survivors = dedupe_transactions(raw)
+    else:
+        survivors = dedupe_transactions(raw.drop("notes", "source_file")).withColumn("notes", F.lit(None).cast("string"))
+    return clean_survivors(survivors, category_dim, rules)

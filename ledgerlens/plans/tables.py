@@ -41,10 +41,10 @@ def customer_dimension(raw: RawTables, rules: CleaningRules = DEFAULT_RULES) ->
     return customer_dim(raw.cust_raw, raw.city_alias, rules)[0]
 
 
-def clean_fact(raw: RawTables, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    return clean_transactions(raw.txn_raw, category_dimension(raw), rules)
+def clean_fact(raw: RawTables, rules: CleaningRules = DEFAULT_RULES, notes: bool = True) -> DataFrame:
+    return clean_transactions(raw.txn_raw, category_dimension(raw), rules, notes)
 
 
 def view_of(raw: RawTables, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """The analysis view of the raw exports."""
-    return analysis_view(clean_fact(raw, rules), customer_dimension(raw, rules))
+    """The analysis view of the raw exports, which has no notes."""
+    return analysis_view(clean_fact(raw, rules, notes=False), customer_dimension(raw, rules))

@@ -132,6 +132,18 @@ def test_category_dim_and_tree(spark):
                    ("Dining", "tea", "Unknown")]
 
 
+def test_copies_are_ranked_alike_without_notes(spark):
+    cats = category_dim(spark.createDataFrame([], RAW_CATEGORY_SCHEMA))[0]
+    raw = txn(spark, [{"transaction_id": i, "date": "2024-01-05", "amount": amount, "payment_method": method, "notes": note, "source_file": file}
+                      for i, amount, method, note, file in (
+                          ("t1", "2", "Cash", "a", "1"), ("t1", "1", None, "b", "1"), ("t1", "1", "Card", "c", "2"),
+                          ("t2", "5", "Cash", None, None), ("t2", "5", "Cash", "z", "1"), ("t2", "5", "Cash", "z", "1"),
+                          (None, "7", "", "n", None), (None, None, None, None, None))])
+    full, short = clean_transactions(raw, cats), clean_transactions(raw, cats, notes=False)
+    assert full.schema == short.schema and full.count() == 3
+    assert set(full.drop("notes").collect()) == set(short.drop("notes").collect())
+
+
 def test_uncategorised_income_is_not_income(spark):
     cats = spark.createDataFrame([("Income", "Salary", "Income")], RAW_CATEGORY_SCHEMA)
     raw = txn(spark, [

@@ -41,6 +41,11 @@ def test_cleaning_plan(spark, small):
     assert plan.count("WindowGroupLimit") >= 2 and first_limit < plan.rindex("Exchange")
 
 
+def test_the_view_reads_no_notes(spark, small):
+    plan = plan_of(view_of(RawTables(spark, small)))
+    assert "payment_method:string" in plan and "notes:string" not in plan and "source_file" not in plan
+
+
 def test_report_plans_have_no_python(spark, small):
     for name in ("kpi_overview", "kpi_by_segment", "income_by_source", "city_expense_share", "breakdown_share"):
         plan = plan_of(getattr(q, name)(spark, small))
